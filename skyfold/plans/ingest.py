@@ -171,18 +171,14 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         ("air_quality is not an object", f"__k_sec_air NOT IN ('{P.ABSENT}', '{P.OBJECT}')"),
     ]
     checks = structural + field_checks
+    invalid = "CASE " + " ".join(f"WHEN {cond} THEN '{text}'" for text, cond in checks) + " END"
+    classified = outcome_sql("__k_doc", "__k_success", "__t_success", "__no_doc")
     typed = described.selectExpr(
-        *REPLY_KEYS,
-        f"{outcome_sql('__k_doc', '__k_success', '__t_success', '__no_doc')} AS classified",
-        *[f"{cond} AS __bad{i}" for i, (_, cond) in enumerate(checks)],
-        *values,
+        *REPLY_KEYS, f"{classified} AS classified", f"{invalid} AS __invalid", *values
     )
-    invalid = "CASE " + " ".join(
-        f"WHEN __bad{i} THEN '{text}'" for i, (text, _) in enumerate(checks)
-    ) + " END"
     reason = (
         f"CASE WHEN classified = '{schemas.API_ERROR}' THEN 'provider reported an error' "
-        f"WHEN classified = '{schemas.HTTP_FAILURE}' THEN 'no usable HTTP reply' ELSE {invalid} END"
+        f"WHEN classified = '{schemas.HTTP_FAILURE}' THEN 'no usable HTTP reply' ELSE __invalid END"
     )
     with_reason = typed.selectExpr(*REPLY_KEYS, "classified", f"{reason} AS reason", *schemas.PAYLOAD_COLUMNS)
     return with_reason.selectExpr(
@@ -290,41 +286,49 @@ REJECTS_SCHEMA = T.StructType(
 class RawStore:
     """The raw table with its rejects and its ledger of replies already processed.
 
-    All three are load-partitioned tables below one root folder.
+    All three are load-partitioned tables below one root folder. ``history`` is an optional
+    read-only raw table that precedes the store's own loads (for example observations loaded
+    by an earlier system); it is read, never written.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, history: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.raw_dir = f"{self.root}/raw_weather"
         self.rejects_dir = f"{self.root}/rejects"
         self.ledger_dir = f"{self.root}/ledger"
+        self.history = history.select(*schemas.RAW_COLUMNS) if history is not None else None
 
     def ensure(self) -> "RawStore":
+        """Create the three tables if they do not exist yet."""
         storage.ensure_table(self.spark, self.raw_dir, schemas.RAW_SCHEMA)
         storage.ensure_table(self.spark, self.rejects_dir, REJECTS_SCHEMA)
         storage.ensure_table(self.spark, self.ledger_dir, LEDGER_SCHEMA)
         return self
 
-    def raw(self) -> DataFrame:
+    def loaded(self) -> DataFrame:
+        """Rows appended by this store's loads."""
         return storage.read_loads(self.spark, self.raw_dir, schemas.RAW_SCHEMA)
 
+    def raw(self) -> DataFrame:
+        """The whole raw table: history, then every load."""
+        own = self.loaded()
+        return own if self.history is None else self.history.unionByName(own)
+
     def rejects(self) -> DataFrame:
         return storage.read_loads(self.spark, self.rejects_dir, REJECTS_SCHEMA)
 
     def ledger(self) -> DataFrame:
         return storage.read_loads(self.spark, self.ledger_dir, LEDGER_SCHEMA)
 
-    def seed(self, raw: DataFrame, key: str = "seed") -> None:
-        """Start the raw table from existing observations (for example a migrated history)."""
-        storage.write_load(raw.select(*schemas.RAW_COLUMNS), self.raw_dir, key)
-
-
-def _high_water_mark(store: RawStore, key: str) -> int:
-    """Greatest id in raw outside the load being (re)written."""
-    raw = storage.read_loads(store.spark, store.raw_dir, schemas.RAW_SCHEMA, keep_load=True)
-    row = raw.where(F.col("load") != key).agg(F.max("id")).first()
-    return int(row[0]) if row[0] is not None else 0
+    def high_water_mark(self, excluding_load: str) -> int:
+        """Greatest id in raw outside the load being (re)written."""
+        own = storage.read_loads(self.spark, self.raw_dir, schemas.RAW_SCHEMA, keep_load=True)
+        ids = own.where(F.col("load") != excluding_load).select("id")
+        if self.history is not None:
+            ids = ids.unionByName(self.history.select("id"))
+        row = ids.agg(F.max("id")).first()
+        return int(row[0]) if row[0] is not None else 0
 
 
 def ingest_responses(
@@ -338,7 +342,9 @@ def ingest_responses(
     nothing. The load's folder key is derived from the new replies themselves, so a load
     retried after a crash rewrites its own folder instead of appending twice. Ids are the
     raw high-water mark plus the reply's offset from the smallest new ``response_id``:
-    distinct, above every existing id, and the same on every task retry.
+    distinct, above every existing id, and the same on every task retry. The new replies
+    are checkpointed once to the shared folder, so the three writes read one stable copy
+    rather than parsing the replies three times.
 
     Returns the load key (None when nothing was new) and the appended rows, with their
     ``response_id``.
@@ -349,25 +355,21 @@ def ingest_responses(
     seen = store.ledger().select("response_id")
     new = parsed.join(seen, "response_id", "left_anti").checkpoint()
     bounds = new.agg(F.min("response_id"), F.max("response_id"), F.count(F.lit(1))).first()
+    appended_schema = T.StructType(
+        [T.StructField("response_id", T.LongType())] + list(schemas.RAW_SCHEMA.fields)
+    )
     if bounds[2] == 0:
-        empty = spark.createDataFrame([], T.StructType([T.StructField("response_id", T.LongType())] + list(schemas.RAW_SCHEMA.fields)))
-        return None, empty
+        return None, spark.createDataFrame([], appended_schema)
     key = f"{bounds[0]}-{bounds[1]}-{bounds[2]}"
-    base = _high_water_mark(store, key)
+    base = store.high_water_mark(key)
     ts = F.lit(load_time).cast("timestamp_ntz")
+    loaded = F.col("outcome") == schemas.LOADED
     with_ids = new.withColumn(
         "id",
-        F.when(
-            F.col("outcome") == schemas.LOADED,
-            F.lit(base) + (F.col("response_id") - F.lit(bounds[0])) + F.lit(1),
-        ).cast("bigint"),
+        F.when(loaded, F.lit(base) + (F.col("response_id") - F.lit(bounds[0])) + F.lit(1)).cast("bigint"),
     ).withColumn("inserted_at", ts)
-    accepted = with_ids.where(F.col("outcome") == schemas.LOADED)
+    accepted = with_ids.where(loaded)
     storage.write_load(accepted.select(*schemas.RAW_COLUMNS), store.raw_dir, key)
-    storage.write_load(
-        with_ids.where(F.col("outcome") != schemas.LOADED).select(*REJECTS_SCHEMA.fieldNames()),
-        store.rejects_dir,
-        key,
-    )
+    storage.write_load(with_ids.where(~loaded).select(*REJECTS_SCHEMA.fieldNames()), store.rejects_dir, key)
     storage.write_load(with_ids.select(*LEDGER_SCHEMA.fieldNames()), store.ledger_dir, key)
     return key, accepted.select("response_id", *schemas.RAW_COLUMNS)
