@@ -25,6 +25,11 @@ ABSENT, NULL, STRING, NUMBER, BOOLEAN, ARRAY, OBJECT = ("a", "n", "s", "d", "b",
 _LOCALTIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 
 
+# Placeholder for the typed value inside a check; callers substitute the value column's name
+# so that a check reads the computed column instead of repeating its expression.
+VALUE = "__VALUE__"
+
+
 @dataclass
 class Field:
     value: str
@@ -73,7 +78,7 @@ def _number_text(k: str, t: str) -> str:
 def double(k: str, t: str) -> Field:
     """DOUBLE columns accept JSON numbers or numeric text."""
     value = f"try_cast({_number_text(k, t)} AS DOUBLE)"
-    bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({k} = {_q(STRING)} AND {value} IS NULL))"
+    bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({k} = {_q(STRING)} AND {VALUE} IS NULL))"
     return Field(value, bad)
 
 
@@ -83,7 +88,7 @@ def integer(k: str, t: str, type_: str = "INT") -> Field:
         f"CASE WHEN {k} = {_q(NUMBER)} THEN try_cast(round(try_cast({t} AS DECIMAL(38,6)), 0) AS {type_}) "
         f"WHEN {k} = {_q(STRING)} THEN try_cast(trim({t}) AS {type_}) END"
     )
-    bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({_in(k, NUMBER, STRING)} AND {value} IS NULL))"
+    bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({_in(k, NUMBER, STRING)} AND {VALUE} IS NULL))"
     return Field(value, bad)
 
 
@@ -112,14 +117,14 @@ def air_value(k: str, t: str, index: bool = False) -> Field:
         f"CASE WHEN {no_value} THEN NULL WHEN {k} = {_q(NUMBER)} THEN {number} "
         f"WHEN {k} = {_q(STRING)} THEN {from_text} END"
     )
-    bad = f"(NOT {no_value} AND ({_in(k, BOOLEAN, ARRAY, OBJECT)} OR {value} IS NULL))"
+    bad = f"(NOT {no_value} AND ({_in(k, BOOLEAN, ARRAY, OBJECT)} OR {VALUE} IS NULL))"
     return Field(value, bad)
 
 
 def coordinate(k: str, t: str) -> Field:
     """Latitude or longitude: 0.0 when absent; null or non-numeric values are refused."""
     value = f"CASE WHEN {k} = {_q(ABSENT)} THEN 0.0D ELSE try_cast({_number_text(k, t)} AS DOUBLE) END"
-    return Field(value, f"({k} <> {_q(ABSENT)} AND {value} IS NULL)")
+    return Field(value, f"({k} <> {_q(ABSENT)} AND {VALUE} IS NULL)")
 
 
 def local_clock(k: str, t: str) -> Field:
@@ -131,7 +136,7 @@ def local_clock(k: str, t: str) -> Field:
         f"CASE WHEN {k} = {_q(STRING)} AND {t} RLIKE '{_LOCALTIME_PATTERN}' "
         f"THEN try_make_timestamp_ntz({parts}, 0) END"
     )
-    return Field(value, f"(NOT {_in(k, ABSENT, NULL)} AND {value} IS NULL)")
+    return Field(value, f"(NOT {_in(k, ABSENT, NULL)} AND {VALUE} IS NULL)")
 
 
 def first_item(k: str, t: str, head_kind: str, head_text: str) -> Field:

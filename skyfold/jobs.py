@@ -23,6 +23,8 @@ from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.session import new_run_dir
 from skyfold.sources import tables
+from skyfold.streaming import observations as SO
+from skyfold.streaming import replies as SR
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,3 +267,79 @@ def sigma_clipped_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.fill_missing_temperature(_raw(spark, data_dir))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job reads the table's files as a file stream, drains everything available
+# (trigger availableNow) into a fresh run folder, and returns the served result.
+
+def _files(data_dir: str, name: str) -> str:
+    """Glob matching table ``name``'s file(s) in a folder, usable as a stream source."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def _drain(*queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = I.RawStore(spark, new_run_dir(spark, "stream_ingest"), history=_raw(spark, data_dir))
+    _drain(SR.start_ingest(store, _files(data_dir, "api_responses")))
+    return SR.appended_rows(store)
+
+
+def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_rejects_by_reason")
+    _drain(SR.start_rejects_by_reason(spark, _files(data_dir, "api_responses"), root))
+    return SR.read_rejects_by_reason(spark, root)
+
+
+def stream_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_current_weather")
+    _drain(SO.start_current_weather(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_current_weather(spark, root)
+
+
+def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_daily_summary")
+    _drain(SO.start_daily_summary(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_daily_summary(spark, root)
+
+
+def stream_weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_weather_trends")
+    _drain(SO.start_weather_trends(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_weather_trends(spark, root)
+
+
+def stream_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_air_quality")
+    _drain(SO.start_air_quality(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_air_quality(spark, root)
+
+
+def stream_dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_dashboard_kpis")
+    source = _files(data_dir, "raw_weather")
+    _drain(SO.start_current_weather(spark, source, root), SO.start_air_quality(spark, source, root))
+    return SO.dashboard_kpis(spark, root)
+
+
+def stream_deduplicate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_deduplicate_observations")
+    _drain(*SO.start_deduplicate_observations(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_deduplicated(spark, root)
+
+
+def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_hourly_counts")
+    _drain(SO.start_hourly_counts(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_hourly_counts(spark, root)
+
+
+def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_pollution_episodes")
+    _drain(SO.start_pollution_episodes(spark, _files(data_dir, "raw_weather"), root))
+    return SO.read_pollution_episodes(spark, root)

@@ -14,6 +14,7 @@ separate code-generated stage.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +123,8 @@ def spread(df: DataFrame) -> DataFrame:
     so such input is redistributed round-robin first. Input that already has enough
     splits (any large table) is left alone and costs no shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
@@ -162,7 +165,9 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     for column, _section, _name, rule in FIELD_RULES:
         f = _read(rule, column)
         values.append(f"CAST({f.value} AS {schemas.RAW_TYPES[column].simpleString()}) AS {column}")
-        field_checks.append((f"{column} is not a valid {schemas.RAW_TYPES[column].simpleString()}", f.bad))
+        field_checks.append(
+            (f"{column} is not a valid {schemas.RAW_TYPES[column].simpleString()}", f.bad.replace(P.VALUE, column))
+        )
     structural = [
         ("body is not a JSON object", f"__k_doc <> '{P.OBJECT}'"),
         ("location is missing or not an object", f"__k_sec_location <> '{P.OBJECT}'"),
@@ -173,9 +178,11 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     checks = structural + field_checks
     invalid = "CASE " + " ".join(f"WHEN {cond} THEN '{text}'" for text, cond in checks) + " END"
     classified = outcome_sql("__k_doc", "__k_success", "__t_success", "__no_doc")
+    # Values first, checks second: a check reads its value column instead of re-deriving it.
     typed = described.selectExpr(
-        *REPLY_KEYS, f"{classified} AS classified", f"{invalid} AS __invalid", *values
-    )
+        *REPLY_KEYS, f"{classified} AS classified", "__k_doc",
+        *[f"__k_{m}" for m in members], *[f"__t_{m}" for m in members], *values,
+    ).selectExpr(*REPLY_KEYS, "classified", f"{invalid} AS __invalid", *schemas.PAYLOAD_COLUMNS)
     reason = (
         f"CASE WHEN classified = '{schemas.API_ERROR}' THEN 'provider reported an error' "
         f"WHEN classified = '{schemas.HTTP_FAILURE}' THEN 'no usable HTTP reply' ELSE __invalid END"
@@ -343,8 +350,8 @@ def ingest_responses(
     retried after a crash rewrites its own folder instead of appending twice. Ids are the
     raw high-water mark plus the reply's offset from the smallest new ``response_id``:
     distinct, above every existing id, and the same on every task retry. The new replies
-    are checkpointed once to the shared folder, so the three writes read one stable copy
-    rather than parsing the replies three times.
+    are written once to a staging folder in the store, so the three writes read one stable
+    copy rather than parsing the replies three times; the folder is removed afterwards.
 
     Returns the load key (None when nothing was new) and the appended rows, with their
     ``response_id``.
@@ -353,12 +360,14 @@ def ingest_responses(
     store.ensure()
     parsed = parse_replies(responses)
     seen = store.ledger().select("response_id")
-    new = parsed.join(seen, "response_id", "left_anti").checkpoint()
+    staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
+    new = storage.materialize(parsed.join(seen, "response_id", "left_anti"), staging)
     bounds = new.agg(F.min("response_id"), F.max("response_id"), F.count(F.lit(1))).first()
     appended_schema = T.StructType(
         [T.StructField("response_id", T.LongType())] + list(schemas.RAW_SCHEMA.fields)
     )
     if bounds[2] == 0:
+        storage.remove_own_folder(spark, staging)
         return None, spark.createDataFrame([], appended_schema)
     key = f"{bounds[0]}-{bounds[1]}-{bounds[2]}"
     base = store.high_water_mark(key)
@@ -372,4 +381,10 @@ def ingest_responses(
     storage.write_load(accepted.select(*schemas.RAW_COLUMNS), store.raw_dir, key)
     storage.write_load(with_ids.where(~loaded).select(*REJECTS_SCHEMA.fieldNames()), store.rejects_dir, key)
     storage.write_load(with_ids.select(*LEDGER_SCHEMA.fieldNames()), store.ledger_dir, key)
-    return key, accepted.select("response_id", *schemas.RAW_COLUMNS)
+    appended = storage.read_loads(spark, store.ledger_dir, LEDGER_SCHEMA, keep_load=True).where(
+        (F.col("load") == key) & F.col("id").isNotNull()
+    ).select("response_id", "id").join(
+        spark.read.schema(schemas.RAW_SCHEMA).parquet(storage.load_folder(store.raw_dir, key)), "id"
+    ).select("response_id", *schemas.RAW_COLUMNS)
+    storage.remove_own_folder(spark, staging)
+    return key, appended

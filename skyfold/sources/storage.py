@@ -39,6 +39,23 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created earlier in the same run (never an input path)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to ``folder`` and read it back: a stable copy with a one-step lineage.
+
+    Used where later steps read the same intermediate result several times, and inside
+    micro-batch functions, where a written table is the dependable way to cut lineage.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # ------------------------------------------------------------ load-partitioned tables
 
 def load_folder(table_dir: str, key: str) -> str:
