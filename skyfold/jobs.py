@@ -19,6 +19,7 @@ from skyfold.plans import dashboard as D
 from skyfold.plans import ingest as I
 from skyfold.plans import locations as L
 from skyfold.plans import marts as M
+from skyfold.plans import models as MD
 from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.session import new_run_dir
@@ -343,3 +344,18 @@ def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_pollution_episodes")
     _drain(SO.start_pollution_episodes(spark, _files(data_dir, "raw_weather"), root))
     return SO.read_pollution_episodes(spark, root)
+
+
+# ---------------------------------------------------------------- models
+
+def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.city_climate_clusters(_raw(spark, data_dir))
+
+
+def epa_index_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out readings with their true and predicted US EPA index."""
+    return MD.epa_index_model(_raw(spark, data_dir))
+
+
+def temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MD.temperature_nowcast(_raw(spark, data_dir))

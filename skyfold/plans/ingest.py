@@ -6,9 +6,8 @@ rule it breaks, if any. Classification, flattening and rejection are three proje
 of that one pass, so the loaded and rejected sets always partition the input.
 
 Replies landed twice (same ``response_id``, identical rows) count once. Duplicates are
-dropped after each member has been extracted, so the shuffle carries short kind codes and
-member texts rather than whole reply bodies, and the typing rules run after it in a
-separate code-generated stage.
+dropped after typing, on the narrow typed rows, so the shuffle moves compact rows rather
+than reply text.
 """
 
 from __future__ import annotations
@@ -138,8 +137,8 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     'invalid_payload'; ``reason`` says which rule refused the reply (NULL when loaded).
 
     Each body is parsed once. Every member is extracted once and reduced to its JSON kind
-    and text; duplicates are then dropped on those compact rows, and the typing rules run
-    after the shuffle, in their own code-generated stage.
+    and text, the typing rules run on those columns, and duplicates are dropped last, so
+    the shuffle carries compact typed rows rather than reply bodies.
     """
     members: dict[str, str] = {"success": P.member("__doc", "$.success")}
     members.update({f"sec_{s}": P.member("__doc", path) for s, path in _SECTION_PATH.items()})
@@ -158,7 +157,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         f"{P.kind('__doc')} AS __k_doc",
         *[f"{P.kind(f'__v_{m}')} AS __k_{m}" for m in members],
         *[f"{P.text_of(f'__v_{m}')} AS __t_{m}" for m in members],
-    ).dropDuplicates(["response_id"])
+    )
 
     values: list[str] = []
     field_checks: list[tuple[str, str]] = []
@@ -179,16 +178,21 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     invalid = "CASE " + " ".join(f"WHEN {cond} THEN '{text}'" for text, cond in checks) + " END"
     classified = outcome_sql("__k_doc", "__k_success", "__t_success", "__no_doc")
     # Values first, checks second: a check reads its value column instead of re-deriving it.
+    # Both projections carry the member columns along, which keeps them wider than
+    # whole-stage code generation's field limit; Spark then compiles them per expression,
+    # splitting large ones into methods, instead of fusing everything into one method.
+    passthrough = ["__k_doc", *[f"__k_{m}" for m in members], *[f"__t_{m}" for m in members]]
     typed = described.selectExpr(
-        *REPLY_KEYS, f"{classified} AS classified", "__k_doc",
-        *[f"__k_{m}" for m in members], *[f"__t_{m}" for m in members], *values,
-    ).selectExpr(*REPLY_KEYS, "classified", f"{invalid} AS __invalid", *schemas.PAYLOAD_COLUMNS)
+        *REPLY_KEYS, f"{classified} AS classified", *passthrough, *values,
+    ).selectExpr(
+        *REPLY_KEYS, "classified", f"{invalid} AS __invalid", *schemas.PAYLOAD_COLUMNS, *passthrough
+    ).select(*REPLY_KEYS, "classified", "__invalid", *schemas.PAYLOAD_COLUMNS)
     reason = (
         f"CASE WHEN classified = '{schemas.API_ERROR}' THEN 'provider reported an error' "
         f"WHEN classified = '{schemas.HTTP_FAILURE}' THEN 'no usable HTTP reply' ELSE __invalid END"
     )
     with_reason = typed.selectExpr(*REPLY_KEYS, "classified", f"{reason} AS reason", *schemas.PAYLOAD_COLUMNS)
-    return with_reason.selectExpr(
+    typed_rows = with_reason.selectExpr(
         *REPLY_KEYS,
         "classified",
         f"CASE WHEN classified <> '{schemas.SUCCESS}' THEN classified "
@@ -196,6 +200,9 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         "reason",
         *schemas.PAYLOAD_COLUMNS,
     )
+    # Copies are identical, so any one survives. Dropping them last also keeps filters on
+    # ``outcome`` above the aggregate, where they read the column instead of re-deriving it.
+    return typed_rows.dropDuplicates(["response_id"])
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
