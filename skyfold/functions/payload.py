@@ -19,8 +19,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# One-letter kind codes keep the extracted rows small when they are shuffled.
-ABSENT, NULL, STRING, NUMBER, BOOLEAN, ARRAY, OBJECT = ("a", "n", "s", "d", "b", "l", "o")
+# A member's kind is the first two letters of its variant type name (VOID for JSON null,
+# STRING, BOOLEAN, ARRAY, OBJECT, or a numeric type), with AB for an absent member. One
+# function call and a substring per member keeps the generated code small.
+ABSENT, NULL, STRING, BOOLEAN, ARRAY, OBJECT = ("AB", "VO", "ST", "BO", "AR", "OB")
+NUMBER = "NUMBER"
+_NUMBER_CODES = ("BI", "IN", "TI", "SM", "DE", "DO", "FL")
 
 _LOCALTIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
 
@@ -40,8 +44,19 @@ def _q(code: str) -> str:
     return f"'{code}'"
 
 
+def _codes(codes: tuple[str, ...]) -> list[str]:
+    out: list[str] = []
+    for c in codes:
+        out.extend(_NUMBER_CODES if c == NUMBER else (c,))
+    return out
+
+
 def _in(k: str, *codes: str) -> str:
-    return f"{k} IN ({', '.join(_q(c) for c in codes)})"
+    return f"{k} IN ({', '.join(_q(c) for c in _codes(codes))})"
+
+
+def _is(k: str, code: str) -> str:
+    return _in(k, code) if code == NUMBER else f"{k} = {_q(code)}"
 
 
 def member(doc: str, path: str) -> str:
@@ -50,14 +65,17 @@ def member(doc: str, path: str) -> str:
 
 
 def kind(v: str) -> str:
-    """JSON kind code of a sub-document."""
-    s = f"schema_of_variant({v})"
-    return (
-        f"CASE WHEN {v} IS NULL THEN {_q(ABSENT)} WHEN is_variant_null({v}) THEN {_q(NULL)} "
-        f"WHEN {s} = 'STRING' THEN {_q(STRING)} WHEN {s} = 'BOOLEAN' THEN {_q(BOOLEAN)} "
-        f"WHEN startswith({s}, 'ARRAY') THEN {_q(ARRAY)} WHEN startswith({s}, 'OBJECT') THEN {_q(OBJECT)} "
-        f"ELSE {_q(NUMBER)} END"
-    )
+    """Two-letter JSON kind code of a sub-document (see the codes above)."""
+    return f"coalesce(substring(schema_of_variant({v}), 1, 2), {_q(ABSENT)})"
+
+
+def body_is_object(doc: str, body: str) -> str:
+    """Kind code of a whole reply: OBJECT when it parsed and its text starts with ``{``.
+
+    Reading the first non-blank character of the text avoids walking the parsed document
+    just to name its type.
+    """
+    return f"CASE WHEN {doc} IS NOT NULL AND {body} RLIKE '^\\\\s*[{{]' THEN {_q(OBJECT)} ELSE 'XX' END"
 
 
 def text_of(v: str) -> str:
@@ -72,7 +90,7 @@ def text(k: str, t: str) -> Field:
 
 def _number_text(k: str, t: str) -> str:
     """The text to parse as a number: a JSON number, or a string trimmed of spaces."""
-    return f"CASE WHEN {k} = {_q(NUMBER)} THEN {t} WHEN {k} = {_q(STRING)} THEN trim({t}) END"
+    return f"CASE WHEN {_is(k, NUMBER)} THEN {t} WHEN {k} = {_q(STRING)} THEN trim({t}) END"
 
 
 def double(k: str, t: str) -> Field:
@@ -85,7 +103,7 @@ def double(k: str, t: str) -> Field:
 def integer(k: str, t: str, type_: str = "INT") -> Field:
     """Integer columns round JSON numbers half away from zero and accept integer text."""
     value = (
-        f"CASE WHEN {k} = {_q(NUMBER)} THEN try_cast(round(try_cast({t} AS DECIMAL(38,6)), 0) AS {type_}) "
+        f"CASE WHEN {_is(k, NUMBER)} THEN try_cast(round(try_cast({t} AS DECIMAL(38,6)), 0) AS {type_}) "
         f"WHEN {k} = {_q(STRING)} THEN try_cast(trim({t}) AS {type_}) END"
     )
     bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({_in(k, NUMBER, STRING)} AND {VALUE} IS NULL))"
@@ -95,7 +113,7 @@ def integer(k: str, t: str, type_: str = "INT") -> Field:
 def falsy(k: str, t: str) -> str:
     """Python truthiness of a JSON value: null, 0, 0.0, '', false, [] and {} are false."""
     return (
-        f"({_in(k, ABSENT, NULL)} OR ({k} = {_q(NUMBER)} AND try_cast({t} AS DOUBLE) = 0) "
+        f"({_in(k, ABSENT, NULL)} OR ({_is(k, NUMBER)} AND try_cast({t} AS DOUBLE) = 0) "
         f"OR ({k} = {_q(STRING)} AND {t} = '') OR ({k} = {_q(BOOLEAN)} AND {t} = 'false') "
         f"OR ({k} = {_q(ARRAY)} AND {t} = '[]') OR ({k} = {_q(OBJECT)} AND {t} = '{{}}'))"
     )
@@ -114,7 +132,7 @@ def air_value(k: str, t: str, index: bool = False) -> Field:
         from_text = f"try_cast(trim({t}) AS DOUBLE)"
     no_value = falsy(k, t)
     value = (
-        f"CASE WHEN {no_value} THEN NULL WHEN {k} = {_q(NUMBER)} THEN {number} "
+        f"CASE WHEN {no_value} THEN NULL WHEN {_is(k, NUMBER)} THEN {number} "
         f"WHEN {k} = {_q(STRING)} THEN {from_text} END"
     )
     bad = f"(NOT {no_value} AND ({_in(k, BOOLEAN, ARRAY, OBJECT)} OR {VALUE} IS NULL))"

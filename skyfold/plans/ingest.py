@@ -147,14 +147,15 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         members[column] = P.member("__doc", path)
         if rule == "first_item":
             members[f"{column}_0"] = P.member("__doc", path + "[0]")
-    parsed_doc = spread(responses).select(*REPLY_KEYS, F.try_parse_json(F.col("body")).alias("__doc"))
+    parsed_doc = spread(responses).select(*REPLY_KEYS, "body", F.try_parse_json(F.col("body")).alias("__doc"))
     extracted = parsed_doc.selectExpr(
-        *REPLY_KEYS, "__doc", *[f"{v} AS __v_{m}" for m, v in members.items()]
+        *REPLY_KEYS, "__doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
+        *[f"{v} AS __v_{m}" for m, v in members.items()],
     )
     described = extracted.selectExpr(
         *REPLY_KEYS,
         "__doc IS NULL AS __no_doc",
-        f"{P.kind('__doc')} AS __k_doc",
+        "__k_doc",
         *[f"{P.kind(f'__v_{m}')} AS __k_{m}" for m in members],
         *[f"{P.text_of(f'__v_{m}')} AS __t_{m}" for m in members],
     )
@@ -208,13 +209,13 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each distinct reply with its outcome: success, api_error or http_failure."""
     doc = spread(responses).select(
-        "response_id", "load_id", "location_id", "http_status",
+        "response_id", "load_id", "location_id", "http_status", "body",
         F.try_parse_json(F.col("body")).alias("__doc"),
     )
     described = doc.selectExpr(
         "response_id", "load_id", "location_id", "http_status",
         "__doc IS NULL AS __no_doc",
-        f"{P.kind('__doc')} AS __k_doc",
+        f"{P.body_is_object('__doc', 'body')} AS __k_doc",
         f"{P.kind(P.member('__doc', '$.success'))} AS __k_success",
         f"{P.text_of(P.member('__doc', '$.success'))} AS __t_success",
     )
@@ -260,8 +261,8 @@ def apply_fallback(responses: DataFrame, fallback: str | None = None) -> DataFra
 def profile_payload_keys(responses: DataFrame, probes: tuple[str, ...] = ("forecast",)) -> DataFrame:
     """How many distinct replies carry each top-level key, with 0 for absent probe keys."""
     distinct = spread(responses.select("response_id", "body")).dropDuplicates(["response_id"])
-    doc = distinct.select("response_id", F.try_parse_json(F.col("body")).alias("__doc"))
-    objects = doc.where(F.expr(f"{P.kind('__doc')} = '{P.OBJECT}'"))
+    doc = distinct.select("response_id", "body", F.try_parse_json(F.col("body")).alias("__doc"))
+    objects = doc.where(F.expr(f"{P.body_is_object('__doc', 'body')} = '{P.OBJECT}'"))
     keys = objects.select(
         F.explode(F.map_keys(F.variant_get(F.col("__doc"), "$", "map<string,variant>"))).alias("key"),
     )
