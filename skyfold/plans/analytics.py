@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions import expressions as X
 from skyfold.operators.sequence import with_nearest_present, with_previous
+from skyfold.session import shared_dir
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -158,6 +159,7 @@ def sigma_clipped_daily_means(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
     pass's survivors are checkpointed to the shared folder, so lineage stays one pass long
     and a lost executor only repeats the current pass.
     """
+    shared_dir(raw.sparkSession)
     keys = ["city", "weather_date"]
     values = raw.where(F.col("temperature").isNotNull() & F.col("inserted_at").isNotNull()).select(
         "city", X.load_date("inserted_at").alias("weather_date"), F.col("temperature").alias("t")

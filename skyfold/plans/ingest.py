@@ -298,6 +298,9 @@ REJECTS_SCHEMA = T.StructType(
 )
 
 
+MARKS_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
+
+
 class RawStore:
     """The raw table with its rejects and its ledger of replies already processed.
 
@@ -312,6 +315,7 @@ class RawStore:
         self.raw_dir = f"{self.root}/raw_weather"
         self.rejects_dir = f"{self.root}/rejects"
         self.ledger_dir = f"{self.root}/ledger"
+        self.marks_dir = f"{self.root}/id_marks"
         self.history = history.select(*schemas.RAW_COLUMNS) if history is not None else None
 
     def ensure(self) -> "RawStore":
@@ -319,6 +323,7 @@ class RawStore:
         storage.ensure_table(self.spark, self.raw_dir, schemas.RAW_SCHEMA)
         storage.ensure_table(self.spark, self.rejects_dir, REJECTS_SCHEMA)
         storage.ensure_table(self.spark, self.ledger_dir, LEDGER_SCHEMA)
+        storage.ensure_table(self.spark, self.marks_dir, MARKS_SCHEMA)
         return self
 
     def loaded(self) -> DataFrame:
@@ -337,14 +342,23 @@ class RawStore:
         return storage.read_loads(self.spark, self.ledger_dir, LEDGER_SCHEMA)
 
     def high_water_mark(self, excluding_load: str) -> int:
-        """Greatest id in raw outside the load being (re)written."""
-        own = storage.read_loads(self.spark, self.raw_dir, schemas.RAW_SCHEMA, keep_load=True)
-        ids = own.where(F.col("load") != excluding_load).select("id")
-        if self.history is not None:
-            ids = ids.unionByName(self.history.select("id"))
-        row = ids.agg(F.max("id")).first()
+        """Greatest id used or reserved by raw, outside the load being (re)written.
+
+        Every load records the greatest id it will use in a small marks table before it
+        writes rows, and the history's greatest id is recorded once, so this reads a few
+        rows instead of scanning every id in raw.
+        """
+        if self.history is not None and not storage.exists(self.spark, storage.load_folder(self.marks_dir, "history")):
+            top = self.history.agg(F.max("id")).first()[0]
+            self.reserve("history", top if top is not None else 0)
+        marks = storage.read_loads(self.spark, self.marks_dir, MARKS_SCHEMA, keep_load=True)
+        row = marks.where(F.col("load") != excluding_load).agg(F.max("max_id")).first()
         return int(row[0]) if row[0] is not None else 0
 
+    def reserve(self, key: str, max_id: int) -> None:
+        """Record that load ``key`` uses ids up to ``max_id``."""
+        storage.write_load(self.spark.createDataFrame([(int(max_id),)], MARKS_SCHEMA), self.marks_dir, key)
+
 
 def ingest_responses(
     store: RawStore,
@@ -379,7 +393,9 @@ def ingest_responses(
         return None, spark.createDataFrame([], appended_schema)
     key = f"{bounds[0]}-{bounds[1]}-{bounds[2]}"
     base = store.high_water_mark(key)
-    ts = F.lit(load_time).cast("timestamp_ntz")
+    store.reserve(key, base + (bounds[1] - bounds[0]) + 1)
+    # Built from text so the wall clock does not move with the driver's or session's zone.
+    ts = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
     loaded = F.col("outcome") == schemas.LOADED
     with_ids = new.withColumn(
         "id",

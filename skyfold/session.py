@@ -26,19 +26,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables, stream checkpoints and published marts.
 
-    Jobs write intermediate tables, stream checkpoints and published marts below it, so
-    every executor can reach them and a lost executor loses nothing. It must be set by
-    whoever starts the session (cluster config, or a test fixture).
+    It is ``spark.checkpoint.dir`` as configured for the session (cluster config, or a test
+    fixture). Where a session leaves it unset, a ``_skyfold`` folder below the session's
+    warehouse directory is used and registered as the checkpoint directory, since the
+    warehouse is the storage every executor of that session writes tables to.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_skyfold"
+        spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
