@@ -2,9 +2,9 @@
 
 Reads are split into ``partitions`` parallel range queries on the numeric ``id`` key, so
 a large table is not pulled through one connection; timestamps are read as
-TIMESTAMP_NTZ because the store's columns have no zone. Writes replace a mart through a
-staging table name chosen by the caller, and ``batchsize`` controls rows per round trip.
-The JDBC driver for the store must be on Spark's classpath.
+TIMESTAMP_NTZ because the store's columns have no zone. Writes replace a mart's rows
+(truncate, then insert, keeping the table's definition), ``batchsize`` rows per round
+trip. The JDBC driver for the store must be on Spark's classpath.
 """
 
 from __future__ import annotations

@@ -3,7 +3,6 @@ exact counts within stated tolerances, or properties."""
 
 import collections
 import math
-import statistics
 import unicodedata
 
 import pytest
@@ -329,4 +328,3 @@ def test_schemas_have_expected_widths():
     assert len(schemas.RAW_COLUMNS) == 41
     assert len(schemas.STAGED_COLUMNS) == 35
     assert len(schemas.PAYLOAD_COLUMNS) == 39
-    assert statistics.mean([1]) == 1
