@@ -23,7 +23,7 @@ from skyfold.plans import models as MD
 from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.session import new_run_dir
-from skyfold.sources import storage, tables
+from skyfold.sources import tables
 from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
 
@@ -146,16 +146,9 @@ def daily_pollutant_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved chart over the marts; each mart a chart uses is built once and shared."""
+    """Every saved chart over the marts, as one plan; Spark reuses identical mart shuffles."""
     charts = [row.asDict(recursive=True) for row in tables.chart_specs_table(spark, data_dir).collect()]
-    run = new_run_dir(spark, "dashboard")
-    used = {c["dataset"] for c in charts}
-    datasets = {
-        name: storage.materialize(df, f"{run}/{name}")
-        for name, df in D.mart_datasets(_staged(spark, data_dir)).items()
-        if name in used
-    }
-    return D.dashboard_metrics(charts, datasets)
+    return D.dashboard_metrics(charts, D.mart_datasets(_staged(spark, data_dir)))
 
 
 def kpi_total_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
