@@ -9,6 +9,11 @@ rows, so the second step is small.
 
 Order within a series is ``ts`` ascending with NULL last, then ``tiebreak`` ascending. NULL
 times form one bucket that sorts after every other.
+
+The bucket unit defaults to the session setting ``skyfold.series.bucket`` ("day" when
+unset). Day buckets keep the summary small on modest data; on very large data "hour"
+splits a busy series 24 times finer at the cost of a larger (still row-count-independent)
+summary.
 """
 
 from __future__ import annotations
@@ -21,6 +26,13 @@ from pyspark.sql import functions as F
 _NULL_BUCKET = "9999-12-31 00:00:00"
 
 
+BUCKET_SETTING = "skyfold.series.bucket"
+
+
+def _unit(df: DataFrame, unit: str | None) -> str:
+    return unit or df.sparkSession.conf.get(BUCKET_SETTING, "day")
+
+
 def _bucket(ts: str, unit: str) -> Column:
     return F.coalesce(
         F.date_trunc(unit, F.col(ts)).cast("timestamp_ntz"),
@@ -51,7 +63,7 @@ def with_previous(
     tiebreak: str,
     columns: Sequence[str],
     prefix: str = "prev_",
-    bucket: str = "day",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding column ``c`` of the previous row of the same series.
 
@@ -59,7 +71,7 @@ def with_previous(
     bucket boundaries and gaps. The first row of a series gets NULLs.
     """
     base, kcols = _key_columns(df, keys)
-    base = base.withColumn("__b", _bucket(ts, bucket))
+    base = base.withColumn("__b", _bucket(ts, _unit(df, bucket)))
     packed = F.struct(*[F.col(c).alias(c) for c in columns])
     w_in = Window.partitionBy(*kcols, "__b").orderBy(F.col(ts).asc_nulls_last(), F.col(tiebreak).asc())
     rows = base.withColumn("__prev", F.lag(packed).over(w_in)).withColumn(
@@ -86,7 +98,7 @@ def with_nearest_present(
     value: Column,
     name: str,
     direction: str = "before",
-    bucket: str = "day",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the nearest non-NULL ``value`` strictly before (or after) each row.
 
@@ -96,7 +108,7 @@ def with_nearest_present(
     if direction not in ("before", "after"):
         raise ValueError("direction must be 'before' or 'after'")
     base, kcols = _key_columns(df, keys)
-    base = base.withColumn("__b", _bucket(ts, bucket)).withColumn("__v", value)
+    base = base.withColumn("__b", _bucket(ts, _unit(df, bucket))).withColumn("__v", value)
     w_in = Window.partitionBy(*kcols, "__b").orderBy(F.col(ts).asc_nulls_last(), F.col(tiebreak).asc())
     w_b = Window.partitionBy(*kcols).orderBy("__b")
     order = F.when(F.col("__v").isNotNull(), _order_key(ts, tiebreak))

@@ -156,7 +156,7 @@ def with_trend_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def weather_trends(staged: DataFrame, with_id: bool = False, bucket: str = "day") -> DataFrame:
+def weather_trends(staged: DataFrame, with_id: bool = False, bucket: str | None = None) -> DataFrame:
     """Change since each city's previous observation, one row per staged row.
 
     Previous means the row just before in (inserted_at NULL last, id) order, across days
