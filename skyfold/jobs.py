@@ -360,3 +360,7 @@ def epa_index_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.temperature_nowcast(_raw(spark, data_dir))
+
+
+def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.poll_coverage(tables.locations_table(spark, data_dir), _parsed(spark, data_dir))

@@ -64,3 +64,25 @@ def location_name_mismatches(locations: DataFrame, parsed: DataFrame) -> DataFra
         )
         .select("response_id", "location_id", "expected_city", "returned_city")
     )
+
+
+def poll_coverage(locations: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per location and request day: replies received and loaded against the polls its
+    interval promises (1440 / poll_minutes per day).
+
+    Shows places whose feed is thinner than configured, whether requests were never made
+    (few requests) or replies were unusable (few loaded). Replies for unknown locations
+    are ignored; coverage is NULL when the location has no polling interval.
+    """
+    loaded = F.col("outcome") == schemas.LOADED
+    per_day = parsed.groupBy("location_id", F.to_date("requested_at").alias("request_date")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(loaded).alias("n_loaded"),
+    )
+    config = locations.select("location_id", "poll_minutes")
+    expected = F.when(F.col("poll_minutes") > 0, F.lit(1440.0) / F.col("poll_minutes"))
+    return per_day.join(config, "location_id").select(
+        "location_id", "request_date", "poll_minutes",
+        expected.alias("expected_polls"), "n_requests", "n_loaded",
+        (F.col("n_loaded") / expected).alias("coverage"),
+    )

@@ -328,3 +328,26 @@ def test_schemas_have_expected_widths():
     assert len(schemas.RAW_COLUMNS) == 41
     assert len(schemas.STAGED_COLUMNS) == 35
     assert len(schemas.PAYLOAD_COLUMNS) == 39
+
+
+def test_poll_coverage_brute_force(spark, odd):
+    resp = tables.responses_table(spark, odd).collect()
+    outcome = {rid: out for rid, (out, _) in brute_loader.load((r.response_id, r.http_status, r.body) for r in resp).items()}
+    minutes = {r.location_id: r.poll_minutes for r in tables.locations_table(spark, odd).collect()}
+    first = {}
+    for r in resp:
+        first.setdefault(r.response_id, r)
+    want = collections.defaultdict(lambda: [0, 0])
+    for rid, r in first.items():
+        if r.location_id in minutes:
+            key = (r.location_id, r.requested_at.date())
+            want[key][0] += 1
+            want[key][1] += outcome[rid] == "loaded"
+    got = {(r.location_id, r.request_date): r for r in jobs.poll_coverage(spark, odd).collect()}
+    assert set(got) == set(want)
+    for key, (n, ok) in want.items():
+        r = got[key]
+        assert (r.n_requests, r.n_loaded) == (n, ok)
+        m = minutes[key[0]]
+        if m:
+            assert r.coverage == pytest.approx(ok / (1440.0 / m))
