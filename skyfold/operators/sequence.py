@@ -10,10 +10,10 @@ rows, so the second step is small.
 Order within a series is ``ts`` ascending with NULL last, then ``tiebreak`` ascending. NULL
 times form one bucket that sorts after every other.
 
-The bucket unit defaults to the session setting ``skyfold.series.bucket`` ("day" when
-unset). Day buckets keep the summary small on modest data; on very large data "hour"
-splits a busy series 24 times finer at the cost of a larger (still row-count-independent)
-summary.
+The bucket unit is the session setting ``skyfold.series.bucket`` ("hour" when unset). With
+hourly buckets even a polled feed's busiest city is spread over many tasks, and the
+summary has at most one row per key and hour, however many rows the hour holds; "day"
+gives a smaller summary where series are sparse.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ BUCKET_SETTING = "skyfold.series.bucket"
 
 
 def _unit(df: DataFrame, unit: str | None) -> str:
-    return unit or df.sparkSession.conf.get(BUCKET_SETTING, "day")
+    return unit or df.sparkSession.conf.get(BUCKET_SETTING, "hour")
 
 
 def _bucket(ts: str, unit: str) -> Column:

@@ -160,8 +160,8 @@ def weather_trends(staged: DataFrame, with_id: bool = False, bucket: str | None
     """Change since each city's previous observation, one row per staged row.
 
     Previous means the row just before in (inserted_at NULL last, id) order, across days
-    and gaps and whatever its values. The lag runs per (city, day) and patches each day's
-    first row from the day before, so one busy city never lands in a single task.
+    and gaps and whatever its values. The lag runs per (city, hour bucket) and patches each
+    bucket's first row from the bucket before, so one busy city never lands in a single task.
     """
     prev = with_previous(staged, [CITY], TS, "id", TREND_MEASURES, bucket=bucket)
     out = with_trend_columns(prev)

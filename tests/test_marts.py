@@ -182,10 +182,12 @@ def test_rounding_of_non_finite_is_null(spark):
 
 def test_trends_keep_row_count_and_bucket_size_does_not_matter(spark):
     staged = marts.stage_observations(jobs._raw(spark, data_dir("odd")))
-    by_day = marts.weather_trends(staged, with_id=True)
+    by_day = marts.weather_trends(staged, with_id=True, bucket="day")
     by_hour = marts.weather_trends(staged, with_id=True, bucket="hour")
+    by_minute = marts.weather_trends(staged, with_id=True, bucket="minute")
     assert by_day.count() == staged.count()
     assert by_day.exceptAll(by_hour).count() == 0
+    assert by_minute.exceptAll(by_hour).count() == 0
 
 
 def test_any_pollutant_counts_nan(spark):
