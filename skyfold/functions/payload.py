@@ -103,7 +103,7 @@ def double(k: str, t: str) -> Field:
 def integer(k: str, t: str, type_: str = "INT") -> Field:
     """Integer columns round JSON numbers half away from zero and accept integer text."""
     value = (
-        f"CASE WHEN {_is(k, NUMBER)} THEN try_cast(round(try_cast({t} AS DECIMAL(38,6)), 0) AS {type_}) "
+        f"CASE WHEN {_is(k, NUMBER)} THEN try_cast(round(try_cast({t} AS DECIMAL(38,18)), 0) AS {type_}) "
         f"WHEN {k} = {_q(STRING)} THEN try_cast(trim({t}) AS {type_}) END"
     )
     bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({_in(k, NUMBER, STRING)} AND {VALUE} IS NULL))"
@@ -125,7 +125,7 @@ def air_value(k: str, t: str, index: bool = False) -> Field:
     Index numbers truncate toward zero; index text must be an integer.
     """
     if index:
-        number = f"try_cast(try_cast({t} AS DECIMAL(38,6)) AS INT)"
+        number = f"try_cast(try_cast({t} AS DECIMAL(38,18)) AS INT)"
         from_text = f"try_cast(trim({t}) AS INT)"
     else:
         number = f"try_cast({t} AS DOUBLE)"

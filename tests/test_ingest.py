@@ -93,6 +93,9 @@ EDGE_CASES = [
     (("current", "humidity"), 2.5, "loaded", "humidity", 3),
     (("current", "humidity"), "70", "loaded", "humidity", 70),
     (("current", "humidity"), "2.5", "invalid_payload", None, None),
+    (("current", "humidity"), 2.4999999, "loaded", "humidity", 2),
+    (("current", "humidity"), -2.5, "loaded", "humidity", -3),
+    (("current", "air_quality", "us-epa-index"), 2.9999999, "loaded", "us_epa_index", 2),
     (("location", "localtime"), "", "invalid_payload", None, None),
     (("location", "localtime"), "2025-13-01 00:00", "invalid_payload", None, None),
     (("location", "localtime"), None, "loaded", "local_time", None),
