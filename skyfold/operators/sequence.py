@@ -126,3 +126,42 @@ def with_nearest_present(
     return joined.withColumn(name, F.coalesce("__in", "__edge")).drop(
         *kcols, "__b", "__v", "__in", "__edge"
     )
+
+
+def with_nearest_present_around(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    value: Column,
+    before: str,
+    after: str,
+    bucket: str | None = None,
+) -> DataFrame:
+    """Both neighbours at once: the nearest non-NULL ``value`` strictly before each row
+    (``before``) and strictly after it (``after``).
+
+    One window pass, one per-bucket summary and one join serve both directions.
+    """
+    base, kcols = _key_columns(df, keys)
+    base = base.withColumn("__b", _bucket(ts, _unit(df, bucket))).withColumn("__v", value)
+    w_in = Window.partitionBy(*kcols, "__b").orderBy(F.col(ts).asc_nulls_last(), F.col(tiebreak).asc())
+    w_b = Window.partitionBy(*kcols).orderBy("__b")
+    order = F.when(F.col("__v").isNotNull(), _order_key(ts, tiebreak))
+    summary = base.groupBy(*kcols, "__b").agg(
+        F.max_by("__v", order).alias("__last"), F.min_by("__v", order).alias("__first")
+    )
+    edge = summary.select(
+        *kcols, "__b",
+        F.last("__last", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1)).alias("__eb"),
+        F.first("__first", ignorenulls=True).over(w_b.rowsBetween(1, Window.unboundedFollowing)).alias("__ea"),
+    )
+    rows = base.withColumn(
+        "__ib", F.last("__v", ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("__ia", F.first("__v", ignorenulls=True).over(w_in.rowsBetween(1, Window.unboundedFollowing)))
+    joined = rows.join(edge, on=[*kcols, "__b"], how="left")
+    return (
+        joined.withColumn(before, F.coalesce("__ib", "__eb"))
+        .withColumn(after, F.coalesce("__ia", "__ea"))
+        .drop(*kcols, "__b", "__v", "__ib", "__ia", "__eb", "__ea")
+    )

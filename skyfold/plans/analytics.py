@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions import expressions as X
-from skyfold.operators.sequence import with_nearest_present, with_previous
+from skyfold.operators.sequence import with_nearest_present, with_nearest_present_around, with_previous
 from skyfold.session import shared_dir
 
 
@@ -205,8 +205,7 @@ def fill_missing_temperature(raw: DataFrame) -> DataFrame:
         F.col("temperature").isNotNull(),
         F.struct(F.col("inserted_at").alias("ts"), F.col("temperature").alias("t")),
     )
-    with_before = with_nearest_present(rows, ["city"], "inserted_at", "id", point, "__before", "before")
-    both = with_nearest_present(with_before, ["city"], "inserted_at", "id", point, "__after", "after")
+    both = with_nearest_present_around(rows, ["city"], "inserted_at", "id", point, "__before", "__after")
     t0, t1 = F.col("__before.t"), F.col("__after.t")
     span = F.timestamp_diff("MICROSECOND", F.col("__before.ts"), F.col("__after.ts")).cast("double")
     part = F.timestamp_diff("MICROSECOND", F.col("__before.ts"), F.col("inserted_at")).cast("double")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyfold import jobs, schemas
-from skyfold.operators.sequence import with_nearest_present, with_previous
+from skyfold.operators.sequence import with_nearest_present, with_nearest_present_around, with_previous
 from skyfold.plans import analytics, dashboard, locations, marts
 from skyfold.sources import tables
 from tests import brute_loader
@@ -275,6 +275,9 @@ def test_with_nearest_present_before_and_after(spark):
               with_nearest_present(df, ["city"], "ts", "id", value, "b", "before", bucket="hour").collect()}
     after = {r.id: (r.a.v if r.a else None) for r in
              with_nearest_present(df, ["city"], "ts", "id", value, "a", "after", bucket="hour").collect()}
+    around = {r.id: ((r.b.v if r.b else None), (r.a.v if r.a else None)) for r in
+              with_nearest_present_around(df, ["city"], "ts", "id", value, "b", "a", bucket="hour").collect()}
+    assert around == {i: (before[i], after[i]) for i in before}
     ordered = _python_order(df.collect())
     by_city = collections.defaultdict(list)
     for r in ordered:
