@@ -164,30 +164,37 @@ def sigma_clipped_daily_means(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
     values = raw.where(F.col("temperature").isNotNull() & F.col("inserted_at").isNotNull()).select(
         "city", X.load_date("inserted_at").alias("weather_date"), F.col("temperature").alias("t")
     )
-    initial = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_total"))
-    rounds = initial.select(*keys, F.lit(0).alias("rounds"))
     kept = values.checkpoint()
+    initial = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_total"))
+    passes: list[DataFrame] = []
     while True:
         stats = kept.groupBy(*keys).agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s"))
         flagged = join_on_keys(kept, stats, keys).withColumn(
             "__drop", (F.col("s") > 0) & (F.abs(F.col("t") - F.col("m")) > F.lit(sigmas) * F.col("s"))
-        ).checkpoint()
-        dropped = flagged.groupBy(*keys).agg(F.count_if("__drop").alias("n_drop"))
-        if dropped.where(F.col("n_drop") > 0).isEmpty():
+        )
+        # One small row per group that dropped something in this pass.
+        dropping = flagged.where("__drop").select(*keys).distinct().checkpoint()
+        if dropping.isEmpty():
             final = stats
             break
-        rounds = join_on_keys(rounds, dropped, keys).select(
-            *keys, (F.col("rounds") + F.when(F.col("n_drop") > 0, 1).otherwise(0)).alias("rounds")
-        ).checkpoint()
+        passes.append(dropping)
         kept = flagged.where(~F.col("__drop")).select(*keys, "t").checkpoint()
     counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_kept"))
-    out = join_on_keys(join_on_keys(join_on_keys(initial, final, keys), counts, keys), rounds, keys)
+    out = join_on_keys(join_on_keys(initial, final, keys), counts, keys)
+    if passes:
+        dropped_in = passes[0]
+        for p in passes[1:]:
+            dropped_in = dropped_in.unionByName(p)
+        rounds = dropped_in.groupBy(*keys).agg(F.count(F.lit(1)).alias("rounds"))
+        out = join_on_keys(out, rounds, keys, "left")
+    else:
+        out = out.withColumn("rounds", F.lit(0))
     return out.select(
         *keys,
         F.col("m").alias("clipped_mean"),
         "n_kept",
         (F.col("n_total") - F.col("n_kept")).alias("n_removed"),
-        F.col("rounds").cast("int"),
+        F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"),
     )
 
 
