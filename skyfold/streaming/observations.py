@@ -335,16 +335,76 @@ def trends_for_batch(history: DataFrame, new: DataFrame) -> DataFrame:
     return computed.where(~F.col("__ctx")).select(*TREND_STREAM_SCHEMA.fieldNames())
 
 
+_LAST_DAY = "9999-12-31"
+DAY_KEYS_SCHEMA = T.StructType(
+    [
+        T.StructField("city", T.StringType()),
+        T.StructField("day_k", T.DateType()),
+        T.StructField("k", T.StructType([
+            T.StructField("n", T.BooleanType()), T.StructField("t", T.TimestampNTZType()),
+            T.StructField("i", T.LongType()),
+        ])),
+    ]
+)
+
+
+def _day_key(ts: str = "inserted_at") -> F.Column:
+    """Load day with NULL times sorted last, matching the series order."""
+    return F.coalesce(F.to_date(ts), F.lit(_LAST_DAY).cast("date"))
+
+
+def _first_day_needed(spark: SparkSession, day_keys: DataFrame, new: DataFrame) -> object:
+    """Earliest load day a micro-batch must read: per affected city, the last day with data
+    before its earliest new row (or that row's own day), minimised over cities."""
+    firsts = new.groupBy("city").agg(F.min(_newest_key()).alias("__first")).select(
+        "city", F.coalesce(F.to_date("__first.t"), F.lit(_LAST_DAY).cast("date")).alias("__fd")
+    )
+    joined = firsts.join(
+        day_keys.withColumnRenamed("city", "__c"),
+        F.col("city").eqNullSafe(F.col("__c")) & (F.col("day_k") < F.col("__fd")),
+        "left",
+    )
+    per_city = joined.groupBy("city", "__fd").agg(F.max("day_k").alias("__prev"))
+    return per_city.agg(F.min(F.coalesce("__prev", "__fd"))).first()[0]
+
+
 def start_weather_trends(
     spark: SparkSession, source: str, root: str, trigger: dict | None = None, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
+    """Keep per-observation changes current, rewriting the successors of late rows.
+
+    The stream's history is written partitioned by load day, and a small table keeps each
+    city's newest key per day. A micro-batch reads history only from the last day with data
+    before its earliest new row, so in-order batches touch only recent days however long
+    the history grows.
+    """
     history_dir, trends_dir = f"{root}/trend_history", f"{root}/weather_trends"
+    day_keys_dir = f"{root}/trend_day_keys"
+    history_schema = T.StructType(list(TREND_INPUT_SCHEMA.fields) + [T.StructField("day_k", T.DateType())])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        history = _history_before(spark, history_dir, TREND_INPUT_SCHEMA, batch_id)
-        storage.write_load(batch, history_dir, _batch_key(batch_id))
-        new = spark.read.schema(TREND_INPUT_SCHEMA).parquet(storage.load_folder(history_dir, _batch_key(batch_id)))
-        storage.write_load(trends_for_batch(history, new), trends_dir, _batch_key(batch_id))
+        key = _batch_key(batch_id)
+        batch.withColumn("day_k", _day_key()).write.mode("overwrite").partitionBy("day_k").parquet(
+            storage.load_folder(history_dir, key)
+        )
+        new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))
+        day_keys = sinks.base_version(spark, day_keys_dir, batch_id, DAY_KEYS_SCHEMA)
+        start_day = _first_day_needed(spark, day_keys, new)
+        with_load = T.StructType(list(history_schema.fields) + [T.StructField("load", T.StringType())])
+        history = (
+            spark.read.schema(with_load).option("basePath", history_dir).parquet(history_dir)
+            .where((F.col("load") < key) & (F.col("day_k") >= F.lit(start_day)))
+            .select(*TREND_INPUT)
+        )
+        storage.write_load(trends_for_batch(history, new.select(*TREND_INPUT)), trends_dir, key)
+        fresh = new.groupBy("city", "day_k").agg(F.max(_newest_key()).alias("k"))
+        touched = day_keys.join(
+            fresh.select(F.col("city").alias("__c"), F.col("day_k").alias("__d")),
+            F.col("city").eqNullSafe(F.col("__c")) & (F.col("day_k") == F.col("__d")),
+            "left_semi",
+        )
+        merged = fresh.unionByName(touched).groupBy("city", "day_k").agg(F.max("k").alias("k"))
+        sinks.upsert(merged, day_keys_dir, ["city", "day_k"], batch_id)
 
     stream = raw_stream(spark, source, max_files_per_trigger).select(*TREND_INPUT)
     return _start(stream, "weather_trends", root, sink, "append", trigger)

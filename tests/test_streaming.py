@@ -194,3 +194,28 @@ def test_stream_ingest_equals_batch_ingest(spark):
     assert len(set(ids)) == len(ids)
     assert min(ids) > tables.raw_table(spark, folder).agg(F.max("id")).first()[0]
     assert store.rejects().count() == I.reject_responses(I.parse_replies(responses)).count()
+
+
+def test_weather_trends_stream_in_time_order(spark, raw):
+    # Files split by load time, so later micro-batches only need recent days of history.
+    base = tempfile.mkdtemp(prefix="skyfold-trends-time-")
+    staging = tempfile.mkdtemp(prefix="skyfold-split-time-")
+    cuts = ["2025-03-20", "2025-04-20", "2025-05-10"]
+    edges = [None] + cuts + [None]
+    files = []
+    for i in range(len(edges) - 1):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.col("inserted_at") >= F.lit(edges[i]).cast("timestamp_ntz"))
+        if edges[i + 1] is not None:
+            cond = cond & (F.col("inserted_at") < F.lit(edges[i + 1]).cast("timestamp_ntz"))
+        if i == len(edges) - 2:
+            cond = cond | F.col("inserted_at").isNull()
+        part = os.path.join(staging, f"p{i}")
+        raw.where(cond).coalesce(1).write.parquet(part)
+        files.append(glob.glob(os.path.join(part, "*.parquet"))[0])
+    source, root = os.path.join(base, "in"), os.path.join(base, "out")
+    _deliver(files, source, range(len(files)))
+    _run(SO.start_weather_trends, spark, source, root)
+    batch = M.weather_trends(M.stage_observations(raw), with_id=True).select(*SO.TREND_STREAM_SCHEMA.fieldNames())
+    _same(SO.read_weather_trends(spark, root), batch)
