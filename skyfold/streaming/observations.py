@@ -384,7 +384,9 @@ def start_weather_trends(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch_id)
-        batch.withColumn("day_k", _day_key()).write.mode("overwrite").partitionBy("day_k").parquet(
+        # One file per day: a micro-batch is small, and few files keep later reads cheap.
+        days = batch.withColumn("day_k", _day_key())
+        days.repartition("day_k").write.mode("overwrite").partitionBy("day_k").parquet(
             storage.load_folder(history_dir, key)
         )
         new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))
