@@ -219,3 +219,23 @@ def test_weather_trends_stream_in_time_order(spark, raw):
     _run(SO.start_weather_trends, spark, source, root)
     batch = M.weather_trends(M.stage_observations(raw), with_id=True).select(*SO.TREND_STREAM_SCHEMA.fieldNames())
     _same(SO.read_weather_trends(spark, root), batch)
+
+
+def test_rejects_by_reason_counts_each_reply_once(spark):
+    folder = data_dir("sf0.001")
+    responses = tables.responses_table(spark, folder)
+    base = tempfile.mkdtemp(prefix="skyfold-rejects-")
+    source, root = os.path.join(base, "in"), os.path.join(base, "out")
+    staging = os.path.join(base, "parts")
+    responses.coalesce(1).write.parquet(staging)
+    part = glob.glob(os.path.join(staging, "*.parquet"))[0]
+    os.makedirs(source)
+    shutil.copy(part, os.path.join(source, "a.parquet"))
+    SR.start_rejects_by_reason(spark, source, root, max_files_per_trigger=1).awaitTermination()
+    # The same replies landed again under another file name.
+    shutil.copy(part, os.path.join(source, "b.parquet"))
+    SR.start_rejects_by_reason(spark, source, root, max_files_per_trigger=1).awaitTermination()
+    got = {r.outcome: r.n_rejects for r in SR.read_rejects_by_reason(spark, root).collect()}
+    want = {r.outcome: r["count"] for r in
+            I.reject_responses(I.parse_replies(responses)).groupBy("outcome").count().collect()}
+    assert got == want
