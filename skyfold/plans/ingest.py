@@ -178,10 +178,8 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     checks = structural + field_checks
     invalid = "CASE " + " ".join(f"WHEN {cond} THEN '{text}'" for text, cond in checks) + " END"
     classified = outcome_sql("__k_doc", "__k_success", "__t_success", "__no_doc")
-    # Values first, checks second: a check reads its value column instead of re-deriving it.
-    # Both projections carry the member columns along, which keeps them wider than
-    # whole-stage code generation's field limit; Spark then compiles them per expression,
-    # splitting large ones into methods, instead of fusing everything into one method.
+    # Values first, checks second: a check reads its value column instead of re-deriving
+    # it, so the member kinds and texts are carried into the check projection.
     passthrough = ["__k_doc", *[f"__k_{m}" for m in members], *[f"__t_{m}" for m in members]]
     typed = described.selectExpr(
         *REPLY_KEYS, f"{classified} AS classified", *passthrough, *values,
