@@ -391,13 +391,17 @@ def start_weather_trends(
         )
         new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))
         day_keys = sinks.base_version(spark, day_keys_dir, batch_id, DAY_KEYS_SCHEMA)
-        start_day = _first_day_needed(spark, day_keys, new)
-        with_load = T.StructType(list(history_schema.fields) + [T.StructField("load", T.StringType())])
-        history = (
-            spark.read.schema(with_load).option("basePath", history_dir).parquet(history_dir)
-            .where((F.col("load") < key) & (F.col("day_k") >= F.lit(start_day)))
-            .select(*TREND_INPUT)
-        )
+        if any(v < batch_id for v in storage._versions(spark, day_keys_dir)):
+            start_day = _first_day_needed(spark, day_keys, new)
+            with_load = T.StructType(list(history_schema.fields) + [T.StructField("load", T.StringType())])
+            history = (
+                spark.read.schema(with_load).option("basePath", history_dir).parquet(history_dir)
+                .where((F.col("load") < key) & (F.col("day_k") >= F.lit(start_day)))
+                .select(*TREND_INPUT)
+            )
+        else:
+            # The first micro-batch has no history to read.
+            history = spark.createDataFrame([], TREND_INPUT_SCHEMA)
         storage.write_load(trends_for_batch(history, new.select(*TREND_INPUT)), trends_dir, key)
         fresh = new.groupBy("city", "day_k").agg(F.max(_newest_key()).alias("k"))
         touched = day_keys.join(
