@@ -469,14 +469,52 @@ def start_pollution_episodes(
     spark: SparkSession, source: str, root: str, gap_hours: float = 3.0,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Sessionise each city's unhealthy readings as they arrive, in any order.
+
+    New readings can only change episodes that end within ``gap_hours`` of a city's
+    earliest new reading, or start after it. Each micro-batch therefore recomputes a city
+    from the start of its earliest such episode (or its earliest new reading), reading the
+    day-partitioned history only from that day on, and keeps the city's older episodes.
+    """
     history_dir, served = f"{root}/episode_history", f"{root}/pollution_episodes"
+    history_schema = T.StructType(list(EPISODE_INPUT_SCHEMA.fields) + [T.StructField("day_k", T.DateType())])
+    gap_us = int(gap_hours * 3600 * 1_000_000)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        history = _history_before(spark, history_dir, EPISODE_INPUT_SCHEMA, batch_id)
-        storage.write_load(batch, history_dir, _batch_key(batch_id))
-        new = spark.read.schema(EPISODE_INPUT_SCHEMA).parquet(storage.load_folder(history_dir, _batch_key(batch_id)))
-        affected = history.unionByName(new).join(new.select("city").distinct(), "city", "left_semi")
-        sinks.upsert(sessionize(affected, gap_hours), served, ["city"], batch_id)
+        key = _batch_key(batch_id)
+        days = batch.withColumn("day_k", F.to_date("inserted_at"))
+        days.repartition("day_k").write.mode("overwrite").partitionBy("day_k").parquet(
+            storage.load_folder(history_dir, key)
+        )
+        new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))
+        base = sinks.base_version(spark, served, batch_id, EPISODE_SCHEMA)
+        firsts = new.groupBy("city").agg(F.min("inserted_at").alias("__t0"))
+        reach = F.timestamp_add("MICROSECOND", F.lit(-gap_us), F.col("__t0"))
+        touching = (
+            base.join(firsts, "city")
+            .where(F.col("episode_end") >= reach)
+            .groupBy("city").agg(F.min("episode_start").alias("__e"))
+        )
+        starts = firsts.join(touching, "city", "left").select(
+            "city", F.least(F.col("__t0"), F.coalesce(F.col("__e"), F.col("__t0"))).alias("__s")
+        )
+        rows = new.select(*EPISODE_INPUT_SCHEMA.fieldNames())
+        if any(v < batch_id for v in storage._versions(spark, served)):
+            first_day = starts.agg(F.min(F.to_date("__s"))).first()[0]
+            with_load = T.StructType(list(history_schema.fields) + [T.StructField("load", T.StringType())])
+            old = (
+                spark.read.schema(with_load).option("basePath", history_dir).parquet(history_dir)
+                .where((F.col("load") < key) & (F.col("day_k") >= F.lit(first_day)))
+                .join(starts, "city")
+                .where(F.col("inserted_at") >= F.col("__s"))
+                .select(*EPISODE_INPUT_SCHEMA.fieldNames())
+            )
+            rows = rows.unionByName(old)
+        kept = base.join(starts, "city", "left").where(
+            F.col("__s").isNull() | (F.col("episode_start") < F.col("__s"))
+        ).select(*EPISODE_SCHEMA.fieldNames())
+        recomputed = sessionize(rows, gap_hours).select(*EPISODE_SCHEMA.fieldNames())
+        sinks.replace(kept.unionByName(recomputed), served, batch_id)
 
     stream = unhealthy_readings(raw_stream(spark, source, max_files_per_trigger))
     return _start(stream, "pollution_episodes", root, sink, "append", trigger)

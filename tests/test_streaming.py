@@ -239,3 +239,50 @@ def test_rejects_by_reason_counts_each_reply_once(spark):
     want = {r.outcome: r["count"] for r in
             I.reject_responses(I.parse_replies(responses)).groupBy("outcome").count().collect()}
     assert got == want
+
+
+def _split_by_time(raw, cuts):
+    staging = tempfile.mkdtemp(prefix="skyfold-split-time-")
+    edges = [None] + cuts + [None]
+    files = []
+    for i in range(len(edges) - 1):
+        cond = F.lit(True)
+        if edges[i] is not None:
+            cond = cond & (F.col("inserted_at") >= F.lit(edges[i]).cast("timestamp_ntz"))
+        if edges[i + 1] is not None:
+            cond = cond & (F.col("inserted_at") < F.lit(edges[i + 1]).cast("timestamp_ntz"))
+        if i == len(edges) - 2:
+            cond = cond | F.col("inserted_at").isNull()
+        part = os.path.join(staging, f"p{i}")
+        raw.where(cond).coalesce(1).write.parquet(part)
+        files.append(glob.glob(os.path.join(part, "*.parquet"))[0])
+    return files
+
+
+def _episodes_brute_force(raw):
+    readings = collections.defaultdict(list)
+    for r in SO.unhealthy_readings(raw).collect():
+        readings[r.city].append((r.inserted_at, r.us_epa_index))
+    want = []
+    for city, rs in readings.items():
+        rs.sort()
+        start, last, n, top = rs[0][0], rs[0][0], 1, rs[0][1]
+        for t, e in rs[1:]:
+            if t - last > dt.timedelta(hours=3):
+                want.append((city, start, last, n, top))
+                start, n, top = t, 0, e
+            last, n, top = t, n + 1, max(top, e)
+        want.append((city, start, last, n, top))
+    return sorted(want)
+
+
+def test_episode_stream_with_days_arriving_out_of_order(spark):
+    raw = tables.raw_table(spark, data_dir("sf0.01"))
+    files = _split_by_time(raw, ["2025-03-25", "2025-04-15", "2025-05-05"])
+    base = tempfile.mkdtemp(prefix="skyfold-episodes-order-")
+    source, root = os.path.join(base, "in"), os.path.join(base, "out")
+    for i in (0, 2, 1, 3):
+        _deliver(files, source, [i])
+        _run(SO.start_pollution_episodes, spark, source, root)
+    got = sorted(tuple(r) for r in SO.read_pollution_episodes(spark, root).collect())
+    assert got == _episodes_brute_force(raw)
