@@ -47,3 +47,11 @@ def test_name_folding_runs_on_distinct_names_only(spark, folder):
     plan = _plan(jobs.city_name_variants(spark, folder))
     python_at = plan.index("ArrowEvalPython")
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_trend_windows_partition_by_city_and_time_bucket(spark, folder):
+    plan = _plan(jobs.weather_trends(spark, folder))
+    windows = [line for line in plan.split("\n") if "Window [" in line and "lag(" in line]
+    assert windows, "expected a lag window"
+    for line in windows:
+        assert "__b" in line.split("], [", 1)[1]
