@@ -552,8 +552,10 @@ def start_deduplicate_observations(
     table = f"{root}/dedup_keyed"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # The kept table has a row per observation, so each micro-batch writes only the keys
+        # it changed, in its own folder; readers keep each key's smallest id.
         rows = batch.select("r.id", "city", "local_time", "r.inserted_at")
-        sinks.upsert(rows, table, ["city", "local_time"], batch_id)
+        storage.write_load(rows, table, _batch_key(batch_id))
 
     q1 = _start(firsts, "dedup_keyed", root, sink, "update", trigger)
     passthrough = (
@@ -567,7 +569,14 @@ def start_deduplicate_observations(
 
 
 def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
-    keyed = sinks.read_served(spark, f"{root}/dedup_keyed", DEDUP_SCHEMA)
+    folder = f"{root}/dedup_keyed"
+    if storage.exists(spark, folder):
+        deltas = storage.read_loads(spark, folder, DEDUP_SCHEMA)
+        keyed = deltas.groupBy("city", "local_time").agg(
+            F.min_by(F.struct("id", "inserted_at"), F.col("id")).alias("r")
+        ).select("r.id", "city", "local_time", "r.inserted_at")
+    else:
+        keyed = spark.createDataFrame([], DEDUP_SCHEMA)
     unkeyed_dir = f"{root}/dedup_unkeyed"
     if storage.exists(spark, unkeyed_dir):
         keyed = keyed.unionByName(spark.read.schema(DEDUP_SCHEMA).parquet(unkeyed_dir))
