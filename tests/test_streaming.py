@@ -19,7 +19,6 @@ from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
 from tests.helpers import data_dir, rows_of_spark, assert_same_rows
 
-ONE_FILE = {"availableNow": True}
 
 
 def _split_to_files(spark, df, out_dir, parts=3):
