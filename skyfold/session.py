@@ -28,19 +28,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, stream checkpoints and published marts.
 
-    It is ``spark.checkpoint.dir`` as configured for the session (cluster config, or a test
-    fixture). Where a session leaves it unset, a ``_skyfold`` folder below the session's
-    warehouse directory is used and registered as the checkpoint directory, since the
-    warehouse is the storage every executor of that session writes tables to.
+    It is ``spark.checkpoint.dir`` as the cluster configures it. Where that is unset, the
+    checkpoint folder already set on the Spark context is used, and failing that a
+    ``_skyfold`` folder below the warehouse, which is then set as checkpoint folder. A folder
+    on a machine's own disk is refused unless all of Spark runs on that machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/_skyfold"
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+        return folder.rstrip("/")
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skyfold"
+        if folder.startswith(("/", "file:")) and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
