@@ -75,7 +75,8 @@ def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
 
     each = stored(docs.mapInArrow(find, "doc_id long, anchors array<long>"), "anchors")
     rows = each.select("doc_id", F.explode("anchors").alias("anchor"))
-    repeated = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Stored, like the index below, so that Spark can split the rows of a very common passage when joining.
+    repeated = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     return rows.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
@@ -141,6 +142,7 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     blocks = stored(index_blocks(texts.join(repeated_anchors(texts, window), "doc_id"), window), "reference-blocks")
     place = F.struct("doc_id", "start")
     index = blocks.groupBy("h1", "h2").agg(F.min(place).alias("source"), F.max(place).alias("last")).where("source <> last")
+    index = stored(index.drop("last"), "passage-sources")
     found = (
         blocks.join(index, ["h1", "h2"])
         .where(place != F.col("source"))

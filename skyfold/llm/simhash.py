@@ -92,6 +92,7 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     rooted = nodes.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     named = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(named, "component").select("fingerprint", "component_id")
+    # Stored, so that the join below reads two plain tables and Spark can split a common fingerprint.
+    named = stored(rooted.join(named, "component").select("fingerprint", "component_id"), "fingerprint-groups")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
