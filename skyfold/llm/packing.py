@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 import zlib
+from array import array
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import pyarrow as pa
@@ -21,44 +23,59 @@ PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class UnevenSpaceError(ValueError):
+    """A text can't be cut at its single spaces."""
+
+
+class _KnownWords(dict):
+    """The ids of words as they are after a single space, filled in when first asked for."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise UnevenSpaceError
+        self[word] = ids = _bytes(self._encode(" " + word))
+        return ids
+
+
+def _bytes(ids: list[int]) -> bytes:
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
+
+
 class Encoder:
     """Token ids of texts under ``byte_bpe_50k``, as little-endian 32-bit integers.
 
-    A word after a single space is encoded the same way in every text, so its ids are remembered;
-    texts with longer runs of white space or with the vocabulary's special token are encoded whole.
+    A word after a single space is encoded the same way in every text, so up to ``remember`` words'
+    ids are kept; texts with longer runs of white space or with the vocabulary's special token are
+    encoded whole.
     """
 
-    def __init__(self, tokenizer_dir: str, remember: int = 400_000) -> None:
+    def __init__(self, tokenizer_dir: str, remember: int = 600_000) -> None:
         import tiktoken
         from tokenizers import Tokenizer
 
         with open(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._words = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encode = tiktoken.Encoding("byte_bpe_50k", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         self._whole = Tokenizer.from_file(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
         self._special = [token.content for token in self._whole.get_added_tokens_decoder().values()]
-        self._remember, self._known = remember, self._empty()
-
-    def _empty(self) -> dict[str, bytes]:
-        encode = self._words.encode_to_numpy
-
-        class Known(dict):
-            def __missing__(self, word: str) -> bytes:
-                self[word] = ids = encode(" " + word).astype("<u4").tobytes()
-                return ids
-
-        return Known()
+        self._remember, self._known = remember, _KnownWords(self._encode)
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._special):
-            ids = self._whole.encode(text, add_special_tokens=False).ids
-            return b"".join(i.to_bytes(4, "little") for i in ids)
-        first, *words = text.split(" ")
-        if not all(words) or any(map(str.isspace, {w[0] for w in words})):
-            return self._words.encode_to_numpy(text).astype("<u4").tobytes()
+            return _bytes(self._whole.encode(text, add_special_tokens=False).ids)
         if len(self._known) > self._remember:
-            self._known = self._empty()
-        return self._words.encode_to_numpy(first).astype("<u4").tobytes() + b"".join(map(self._known.__getitem__, words))
+            self._known = _KnownWords(self._encode)
+        first, *words = text.split(" ")
+        try:
+            return _bytes(self._encode(first)) + b"".join(map(self._known.__getitem__, words))
+        except UnevenSpaceError:
+            return _bytes(self._encode(text))
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str, max_tokens: int = 2048, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
