@@ -13,39 +13,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.llm.text import ASCII_SPACE, bounded_batches, column_bytes, find_words, run_hashes, slices, stored, word_hashes
+from skyfold.session import new_run_dir
+from skyfold.sources.storage import materialize, remove_own_folder
 
 _ANCHOR = 6  # words in an anchor
 _FACTORS = "array<struct<start: int, length: int, source_doc: long, source_start: int>>"
 
 
-def _extreme(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
-    """The minimum or maximum of each ``width`` neighbouring values, by first value."""
+def _smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` neighbouring values, by first value."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = pick(values[:-step], values[step:])
+        values = np.minimum(values[:-step], values[step:])
         done += step
     return values
 
 
-def anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor hashes of one document and the word number of each.
-
-    Every ``window`` consecutive words hold an anchor: their run of ``_ANCHOR`` words with the
-    smallest hash.
-    """
-    width = window - _ANCHOR + 1
-    runs = run_hashes(hashes, _ANCHOR)
-    if len(runs) < width:
-        return runs[:0], np.zeros(0, np.int64)
-    least = _extreme(runs, width, np.minimum)
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(_extreme(np.concatenate([edge, least, edge]), width, np.maximum) == runs)
-    return runs[chosen], chosen
+def window_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each ``window`` consecutive words: their run of ``_ANCHOR`` words with the smallest hash."""
+    runs, width = run_hashes(hashes, _ANCHOR), window - _ANCHOR + 1
+    return _smallest(runs, width) if len(runs) >= width else runs[:0]
 
 
 def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,54 +51,78 @@ def _documents(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield row, hashes[bounds[row - first] : bounds[row - first + 1]]
 
 
-def repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``anchors``: the hashes of its anchors that occur more than once in the corpus."""
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed UTF-8 ``text``, which halves what a shuffle of texts moves."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            texts = pa.array((compress((t.as_py() or "").encode()) for t in batch.column("text")), pa.binary())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": texts})
+
+    return docs.mapInArrow(pack, "doc_id long, text binary")
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
+    expand = zstandard.ZstdDecompressor().decompress
+    texts = pa.array((expand(t.as_buffer()) for t in batch.column("text")), pa.large_binary())
+    return batch.set_column(batch.schema.get_field_index("text"), "text", texts.cast(pa.large_string()))
+
+
+def anchor_lists(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id`` and ``anchors``: its windows' anchors, twice if the document has that run of words twice."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
             for row, hashes in _documents(batch):
-                own = anchors(hashes, window)[0]
+                own = np.unique(window_anchors(hashes, window))
                 if len(own):
+                    runs, count = np.unique(run_hashes(hashes, _ANCHOR), return_counts=True)
                     rows.append(row)
-                    found.append(own.view(np.int64))
+                    found.append(np.append(own, np.intersect1d(own, runs[count > 1], assume_unique=True)).view(np.int64))
             lists = pa.ListArray.from_arrays(
                 np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *found]))
             yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), lists], names=["doc_id", "anchors"])
 
-    each = stored(docs.mapInArrow(find, "doc_id long, anchors array<long>"), "anchors")
-    rows = each.select("doc_id", F.explode("anchors").alias("anchor"))
-    # Stored, like the index below, so that Spark can split the rows of a very common passage when joining.
+    return docs.mapInArrow(find, "doc_id long, anchors array<long>")
+
+
+def repeated_anchors(lists: DataFrame) -> DataFrame:
+    """``doc_id`` and ``anchors``: the anchors of each document that occur more than once in the corpus."""
+    rows = lists.select("doc_id", F.explode("anchors").alias("anchor"))
+    # Stored, like the sources below, so that Spark can split the rows of a very common passage when joining.
     repeated = stored(rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     return rows.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
 
 
 def index_blocks(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``start`` and the 128-bit hash of each ``window`` words around a repeated anchor."""
+    """Each ``window`` words whose anchor is repeated: ``doc_id``, ``start`` and a hash of 96 bits.
+
+    ``first`` is where the same words start first in that document.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = _unpacked(batch)
             known = batch.column("anchors").flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             bounds = np.cumsum([0, *batch.column("anchors").value_lengths().fill_null(0).to_pylist()])
             for row, hashes in _documents(batch):
                 own = known[bounds[row] : bounds[row + 1]]
-                values, places = anchors(hashes, window)
-                places = places[np.isin(values, own)]
-                if not len(places):
+                start = np.flatnonzero(np.isin(window_anchors(hashes, window), own))
+                if not len(start):
                     continue
-                count = len(hashes) - window + 1
-                marks = np.zeros(count + 1, np.int64)
-                np.add.at(marks, np.maximum(places - (window - _ANCHOR), 0), 1)
-                np.add.at(marks, np.minimum(places + 1, count), -1)
-                start = np.flatnonzero(np.cumsum(marks[:-1]) > 0)
+                h1 = run_hashes(hashes, window, 1)[start]
+                _, first, same = np.unique(h1, return_index=True, return_inverse=True)
                 yield pa.record_batch({
                     "doc_id": pa.repeat(batch.column("doc_id")[row], len(start)),
                     "start": start.astype(np.int32),
-                    "h1": run_hashes(hashes, window, 1)[start].view(np.int64),
-                    "h2": run_hashes(hashes, window, 2)[start].view(np.int64),
+                    "first": start[first[same]].astype(np.int32),
+                    "h1": h1.view(np.int64),
+                    "h2": (run_hashes(hashes, window, 2)[start] >> np.uint64(32)).astype(np.uint32).view(np.int32),
                 })
 
-    return docs.mapInArrow(find, "doc_id long, start int, h1 long, h2 long")
+    return docs.mapInArrow(find, "doc_id long, start int, first int, h1 long, h2 int")
 
 
 def factor(starts: np.ndarray, source_docs: np.ndarray, source_starts: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int]]:
@@ -137,24 +154,29 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     text has no words. Rows without ``doc_id`` are neither searched nor a source; rows that repeat
     an id count as one document with the same text. Other columns are ignored.
     """
-    bounded_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    bounded_batches(spark)
+    work = new_run_dir(spark, "passages")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = stored(index_blocks(texts.join(repeated_anchors(texts, window), "doc_id"), window), "reference-blocks")
-    place = F.struct("doc_id", "start")
-    index = blocks.groupBy("h1", "h2").agg(F.min(place).alias("source"), F.max(place).alias("last")).where("source <> last")
-    index = stored(index.drop("last"), "passage-sources")
-    found = (
-        blocks.join(index, ["h1", "h2"])
-        .where(place != F.col("source"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", F.col("source.doc_id"), F.col("source.start").alias("at"))).alias("found"))
-        .select("doc_id", *[F.col(f"found.{c}").alias(f"found_{n}") for c, n in (("start", "start"), ("doc_id", "doc"), ("at", "at"))])
-    )
+    lists = materialize(anchor_lists(texts, window), f"{work}/anchors")
+    known = texts.where("doc_id is not null")
+    blocks = materialize(index_blocks(packed_texts(known).join(repeated_anchors(lists), "doc_id"), window), f"{work}/blocks")
+    remove_own_folder(spark, f"{work}/anchors")
+    sources = blocks.groupBy("h1", "h2").agg(
+        F.min("doc_id").alias("source_doc"), F.min_by("first", "doc_id").alias("source_start"), F.count(F.lit(1)).alias("n"))
+    sources = materialize(sources.where("n > 1").drop("n"), f"{work}/sources")
+    repeats = blocks.join(sources, ["h1", "h2"]).where("doc_id <> source_doc or start <> source_start")
+    repeats = materialize(repeats.select("doc_id", "start", "source_doc", "source_start"), f"{work}/repeats")
+    for done in ("blocks", "sources"):
+        remove_own_folder(spark, f"{work}/{done}")
+    found = repeats.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "source_doc", "source_start")).alias("found"))
+    found = found.select("doc_id", *[F.col(f"found.{c}").alias(c) for c in ("start", "source_doc", "source_start")])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            columns = [batch.column(f"found_{c}") for c in ("start", "doc", "at")]
+            batch, rows = _unpacked(batch), []
+            columns = [batch.column(c) for c in ("start", "source_doc", "source_start")]
             for i, text in enumerate(batch.column("text")):
                 words = (text.as_py() or "").encode().split()
                 lists = [c[i].values for c in columns]
@@ -176,5 +198,5 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
                 "factors": pa.ListArray.from_arrays(np.cumsum([0, *map(len, factors)]).astype(np.int32), items),
             })
 
-    return texts.join(found, "doc_id", "left").mapInArrow(
+    return packed_texts(texts).join(found, "doc_id", "left").mapInArrow(
         parse, f"doc_id long, n_words long, n_removed long, kept_text string, factors {_FACTORS}")
