@@ -48,12 +48,8 @@ def repeated_keys(hashes: DataFrame, min_docs: int = 3) -> DataFrame:
         .withColumn("nth_doc", F.sum(F.col("new_doc").cast("int")).over(stream))
         .where(F.col("new_doc") & (F.col("nth_doc") <= min_docs))
     )
-    return (
-        firsts.groupBy("h1", "h2")
-        .agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
-        .where(F.col("docs") >= min_docs)
-        .drop("docs")
-    )
+    docs = firsts.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
+    return docs.where(F.col("docs") >= min_docs).drop("docs")
 
 
 def drop_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
@@ -64,9 +60,11 @@ def drop_bitmaps(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Dat
     everywhere except in the largest ``doc_id`` that holds the key.
     """
     hashes = stored(line_hashes(docs, min_chars), "line-hashes")
+    # Stored, so that the join reads two plain tables and Spark can split the rows of a very common line.
+    repeated = stored(repeated_keys(hashes, min_docs), "repeated-lines")
     bit = F.expr("shiftleft(1L, cast(line % 64 as int))")
     return (
-        hashes.join(repeated_keys(hashes, min_docs), ["h1", "h2"])
+        hashes.join(repeated, ["h1", "h2"])
         .where("doc_id <> keeper")
         .groupBy("doc_id", F.expr("cast(line div 64 as int)").alias("word"))
         .agg(F.bit_or(bit).alias("bits"))
