@@ -49,7 +49,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     repeat the smallest id, each of them has ``kept`` true. Other columns of ``docs`` are ignored.
     """
     digests = stored(text_digests(docs), "text-digests")
-    return digests.join(merge_runs(digests), "digest").select(
+    # Stored, so that the join reads two plain tables and Spark can split the rows of a very common text.
+    kept = stored(merge_runs(digests), "kept-digests")
+    return digests.join(kept, "digest").select(
         "doc_id",
         "keep_id",
         "group_size",

@@ -162,7 +162,7 @@ def fit(docs: DataFrame, per_lang: int = 300) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.where("lang is not null and text is not null and doc_id is not null")
     chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("nth")).where(F.col("nth") <= per_lang)
-    rows = usable.select("doc_id", "text").join(chosen, "doc_id").orderBy("lang", "nth").select("text", "lang").collect()
+    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("lang", "nth").select("text", "lang").collect()
     if not rows:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros((len(SCRIPTS) + 2, 0), bool))
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])

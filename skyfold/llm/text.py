@@ -146,5 +146,5 @@ def sample_texts(docs: DataFrame, pattern: str, n: int) -> list[str]:
     """
     usable = docs.where(F.col("text").rlike(pattern) & F.col("doc_id").isNotNull()).select("doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    rows = docs.select("doc_id", "text").join(chosen.distinct(), "doc_id").orderBy("doc_id", "text").collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").collect()
     return [row["text"] for row in rows if row["text"] is not None]

@@ -173,7 +173,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, most_terms: i
     usable = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_class).drop("nth")
-    examples = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id").toArrow().combine_chunks()
+    examples = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").toArrow().combine_chunks()
     prior = usable.agg(F.avg("toxic")).first()[0]
     label = examples.column("toxic").to_numpy().astype(np.int64)
     if len(set(label.tolist())) < 2:
