@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.llm.text import ASCII_SPACE, bounded_batches, column_bytes, find_words, run_hashes, slices, stored, word_hashes
+from skyfold.llm.text import ASCII_SPACE, bounded_batches, column_bytes, find_words, run_hashes, sequence_hash, slices, stored, word_hashes
 from skyfold.session import new_run_dir
 from skyfold.sources.storage import materialize, remove_own_folder
 
@@ -70,22 +70,40 @@ def _unpacked(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def anchor_lists(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id`` and ``anchors``: its windows' anchors, twice if the document has that run of words twice."""
+    """What is looked up of each document of ``window`` words or more.
+
+    ``anchors`` are its windows' anchors, twice if it has that run of words twice; ``w1`` and ``w2``
+    are a hash of all its words.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, whole = [], [], []
             for row, hashes in _documents(batch):
                 own = np.unique(window_anchors(hashes, window))
                 if len(own):
                     runs, count = np.unique(run_hashes(hashes, _ANCHOR), return_counts=True)
                     rows.append(row)
+                    whole.append(sequence_hash(hashes))
                     found.append(np.append(own, np.intersect1d(own, runs[count > 1], assume_unique=True)).view(np.int64))
             lists = pa.ListArray.from_arrays(
                 np.cumsum([0, *map(len, found)]).astype(np.int32), np.concatenate([np.zeros(0, np.int64), *found]))
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(rows, pa.int64())), lists], names=["doc_id", "anchors"])
+            w1, w2 = np.array(whole, np.int64).reshape(-1, 2).T
+            ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
+            yield pa.record_batch([ids, pa.array(w1), pa.array(w2), lists], names=["doc_id", "w1", "w2", "anchors"])
+
+    return docs.mapInArrow(find, "doc_id long, w1 long, w2 long, anchors array<long>")
 
-    return docs.mapInArrow(find, "doc_id long, anchors array<long>")
+
+def whole_copies(lists: DataFrame) -> DataFrame:
+    """``doc_id`` and ``source_doc`` of documents that repeat all words of an earlier one.
+
+    Such a document is a single factor, so neither it nor its copies need to be searched.
+    """
+    words = lists.select("doc_id", "w1", "w2")
+    first = words.groupBy("w1", "w2").agg(F.min("doc_id").alias("source_doc"), F.max("doc_id").alias("last"))
+    first = stored(first.where("source_doc <> last").drop("last"), "copied-documents")
+    return words.join(first, ["w1", "w2"]).where("doc_id <> source_doc").select("doc_id", "source_doc").distinct()
 
 
 def repeated_anchors(lists: DataFrame) -> DataFrame:
@@ -158,9 +176,11 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     bounded_batches(spark)
     work = new_run_dir(spark, "passages")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    lists = materialize(anchor_lists(texts, window), f"{work}/anchors")
     known = texts.where("doc_id is not null")
-    blocks = materialize(index_blocks(packed_texts(known).join(repeated_anchors(lists), "doc_id"), window), f"{work}/blocks")
+    lists = materialize(anchor_lists(known, window), f"{work}/anchors")
+    copies = stored(whole_copies(lists), "document-copies")
+    anchors = repeated_anchors(lists.join(copies, "doc_id", "left_anti"))
+    blocks = materialize(index_blocks(packed_texts(known).join(anchors, "doc_id"), window), f"{work}/blocks")
     remove_own_folder(spark, f"{work}/anchors")
     sources = blocks.groupBy("h1", "h2").agg(
         F.min("doc_id").alias("source_doc"), F.min_by("first", "doc_id").alias("source_start"), F.count(F.lit(1)).alias("n"))
@@ -172,6 +192,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     found = repeats.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "source_doc", "source_start")).alias("found"))
     found = found.select("doc_id", *[F.col(f"found.{c}").alias(c) for c in ("start", "source_doc", "source_start")])
+    zero = F.array(F.lit(0))
+    found = found.withColumn("whole", F.lit(False)).union(copies.select("doc_id", zero, F.array("source_doc"), zero, F.lit(True)))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,7 +202,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
             for i, text in enumerate(batch.column("text")):
                 words = (text.as_py() or "").encode().split()
                 lists = [c[i].values for c in columns]
-                factors = [] if lists[0] is None else [*factor(*(x.to_numpy(zero_copy_only=False) for x in lists), window)]
+                length = len(words) if batch.column("whole")[i].as_py() else window
+                factors = [] if lists[0] is None else [*factor(*(x.to_numpy(zero_copy_only=False) for x in lists), length)]
                 kept, end = [], 0
                 for start, length, _, _ in factors:
                     kept += words[end:start] if start > end else []

@@ -127,6 +127,14 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return mix(out)
 
 
+def sequence_hash(hashes: np.ndarray) -> tuple[int, int]:
+    """A 128-bit hash of a whole sequence of word hashes, as two signed 64-bit numbers."""
+    up = _POWERS.upto(len(hashes))[0]
+    sums = np.array([(hashes * up).sum(), (mix(hashes) * up).sum() + np.uint64(len(hashes))], np.uint64)
+    first, second = mix(sums).view(np.int64).tolist()
+    return first, second
+
+
 def run_hashes(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
     """A hash of each run of ``n`` consecutive words, by first word; ``seed`` picks the function."""
     count = len(hashes) - n + 1
