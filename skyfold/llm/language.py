@@ -31,6 +31,7 @@ SCRIPTS = {
 }
 LABEL = "lang string, score double, spans array<struct<lang: string, first_word: int, n_words: int>>"
 _BITS = 16
+_AT_ONCE = 1 << 20  # characters
 
 
 def _script_table() -> np.ndarray:
@@ -93,6 +94,19 @@ class LanguageModel:
 
     def label(self, texts: list[str]) -> pa.StructArray:
         """Language, score and spans of each text; see ``identify``."""
+        words, sizes, i = [np.zeros((0, len(self.langs)), np.float32)], [np.zeros(0, np.int64)], 0
+        ends = np.cumsum([len(t) for t in texts])
+        while i < len(texts):  # some texts at a time, as the scores of characters take much memory
+            j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + _AT_ONCE, "right")))
+            scores, first = self._word_scores(texts[i:j])
+            words.append(scores)
+            sizes.append(np.diff(first))
+            i = j
+        scores, first = np.concatenate(words), np.append(0, np.cumsum(np.concatenate(sizes)))
+        return self._result(scores, first, self._viterbi(scores, first))
+
+    def _word_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each word in each language, and the first word of each text."""
         points, offsets = _code_points(texts)
         script = scripts_of(points)
         letter = script > 0
@@ -105,9 +119,7 @@ class LanguageModel:
             words[~allowed & allowed.any(axis=1, keepdims=True)] -= 100
         else:
             words = np.zeros((0, len(self.langs)), np.float32)
-        first = np.searchsorted(starts, offsets)
-        path = self._viterbi(words, first)
-        return self._result(words, first, path)
+        return words, np.searchsorted(starts, offsets)
 
     def _viterbi(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The best language of each word, for all texts side by side, word by word."""
