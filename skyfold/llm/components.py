@@ -36,5 +36,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return links.union(links.select("b", "b").distinct()).toDF("node", "component")
         links, before = stored(_gather_smaller(_to_smallest(links)), "components"), mark
