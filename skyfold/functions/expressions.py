@@ -98,10 +98,10 @@ def load_date(ts: str | Column = "inserted_at") -> Column:
 def offset_seconds(utc_offset: str | Column = "utc_offset") -> Column:
     """Seconds east of UTC from decimal-hour text such as '-4.0', '5.5' or '5.75'.
 
-    NULL when the text is NULL, not a number, or not finite.
+    NULL when the text is NULL, not a number, or so large that no timestamp could hold the result.
     """
     hours = col_(utc_offset).try_cast("double")
-    ok = hours.isNotNull() & ~F.isnan(hours) & (F.abs(hours) < F.lit(48.0))
+    ok = hours.isNotNull() & ~F.isnan(hours) & (F.abs(hours) < F.lit(1e9))
     return F.when(ok, F.round(hours * F.lit(3600.0)).cast("bigint"))
 
 

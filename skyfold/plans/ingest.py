@@ -115,21 +115,6 @@ def outcome_sql(doc_kind: str, success_kind: str, success_text: str, no_doc: str
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input arrives in fewer splits.
-
-    A reply file written as a single row group is read by one task; parsing is CPU-bound,
-    so such input is redistributed round-robin first. Input that already has enough
-    splits (any large table) is left alone and costs no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def parse_replies(responses: DataFrame) -> DataFrame:
     """One row per distinct ``response_id``: reply keys, outcome, reason and the 39 columns.
 
@@ -147,7 +132,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         members[column] = P.member("__doc", path)
         if rule == "first_item":
             members[f"{column}_0"] = P.member("__doc", path + "[0]")
-    parsed_doc = spread(responses).select(*REPLY_KEYS, "body", F.try_parse_json(F.col("body")).alias("__doc"))
+    parsed_doc = responses.select(*REPLY_KEYS, "body", F.try_parse_json(F.col("body")).alias("__doc"))
     extracted = parsed_doc.selectExpr(
         *REPLY_KEYS, "__doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
         *[f"{v} AS __v_{m}" for m, v in members.items()],
@@ -206,7 +191,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each distinct reply with its outcome: success, api_error or http_failure."""
-    doc = spread(responses).select(
+    doc = responses.select(
         "response_id", "load_id", "location_id", "http_status", "body",
         F.try_parse_json(F.col("body")).alias("__doc"),
     )
@@ -258,7 +243,7 @@ def apply_fallback(responses: DataFrame, fallback: str | None = None) -> DataFra
 
 def profile_payload_keys(responses: DataFrame, probes: tuple[str, ...] = ("forecast",)) -> DataFrame:
     """How many distinct replies carry each top-level key, with 0 for absent probe keys."""
-    distinct = spread(responses.select("response_id", "body")).dropDuplicates(["response_id"])
+    distinct = responses.select("response_id", "body").dropDuplicates(["response_id"])
     doc = distinct.select("response_id", "body", F.try_parse_json(F.col("body")).alias("__doc"))
     objects = doc.where(F.expr(f"{P.body_is_object('__doc', 'body')} = '{P.OBJECT}'"))
     keys = objects.select(

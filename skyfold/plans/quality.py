@@ -132,7 +132,7 @@ def normalize_time(raw: DataFrame) -> DataFrame:
 _OFFSET_SQL = "try_cast(utc_offset AS DOUBLE)"
 NORMALIZE_TIME_SQL = f"""
 SELECT id, city, local_time, utc_offset,
-       CASE WHEN isfinite({_OFFSET_SQL}) AND abs({_OFFSET_SQL}) < 48
+       CASE WHEN isfinite({_OFFSET_SQL}) AND abs({_OFFSET_SQL}) < 1e9
             THEN local_time - to_microseconds(CAST(round({_OFFSET_SQL} * 3600) AS BIGINT) * 1000000) END AS observed_at_utc,
        CAST(local_time AS DATE) AS local_date
 FROM raw_weather
