@@ -44,3 +44,9 @@ def test_climate_clusters_are_repeatable_and_cover_every_city(spark):
     cities = {r.city for r in raw.where(F.col("city").isNotNull()).select("city").distinct().collect()}
     assert set(a) == cities
     assert 1 < len(set(a.values())) <= 5
+
+
+def test_nowcast_covers_every_city_with_a_temperature(spark):
+    raw = tables.raw_table(spark, data_dir("sf0.001"))
+    usable = raw.where("city is not null and inserted_at is not null and temperature is not null and not isnan(temperature)")
+    assert models.temperature_nowcast(raw).count() == usable.select("city").distinct().count()
