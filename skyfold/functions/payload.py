@@ -59,6 +59,20 @@ def _is(k: str, code: str) -> str:
     return _in(k, code) if code == NUMBER else f"{k} = {_q(code)}"
 
 
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def document(body: str = "body") -> str:
+    """The whole text as one JSON document; SQL NULL unless all of it is valid JSON.
+
+    Spark's parser stops after the first complete document. Inside a list that ends in a marker,
+    text after the document either breaks the list or moves the marker away from its place.
+    A repeated member is valid JSON and its last value counts, which needs DUPLICATE_KEYS.
+    """
+    listed = f"try_parse_json(concat('[', {body}, ',\"end\"]'))"
+    return f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' THEN variant_get({listed}, '$[0]', 'variant') END"
+
+
 def member(doc: str, path: str) -> str:
     """The sub-document at a JSON path such as ``$.current.astro``; SQL NULL when absent."""
     return f"variant_get({doc}, '{path}', 'variant')"
@@ -93,9 +107,14 @@ def _number_text(k: str, t: str) -> str:
     return f"CASE WHEN {_is(k, NUMBER)} THEN {t} WHEN {k} = {_q(STRING)} THEN trim({t}) END"
 
 
+def _as_double(t: str) -> str:
+    """Text as DOUBLE; a plain cast would also read Java literals such as ``40.7d`` or ``0x1p3``."""
+    return f"CASE WHEN NOT {t} RLIKE '([0-9.][dDfF]|[xX].*)$' THEN try_cast({t} AS DOUBLE) END"
+
+
 def double(k: str, t: str) -> Field:
     """DOUBLE columns accept JSON numbers or numeric text."""
-    value = f"try_cast({_number_text(k, t)} AS DOUBLE)"
+    value = _as_double(_number_text(k, t))
     bad = f"({_in(k, BOOLEAN, ARRAY, OBJECT)} OR ({k} = {_q(STRING)} AND {VALUE} IS NULL))"
     return Field(value, bad)
 
@@ -129,7 +148,7 @@ def air_value(k: str, t: str, index: bool = False) -> Field:
         from_text = f"try_cast(trim({t}) AS INT)"
     else:
         number = f"try_cast({t} AS DOUBLE)"
-        from_text = f"try_cast(trim({t}) AS DOUBLE)"
+        from_text = _as_double(f"trim({t})")
     no_value = falsy(k, t)
     value = (
         f"CASE WHEN {no_value} THEN NULL WHEN {_is(k, NUMBER)} THEN {number} "
@@ -141,7 +160,7 @@ def air_value(k: str, t: str, index: bool = False) -> Field:
 
 def coordinate(k: str, t: str) -> Field:
     """Latitude or longitude: 0.0 when absent; null or non-numeric values are refused."""
-    value = f"CASE WHEN {k} = {_q(ABSENT)} THEN 0.0D ELSE try_cast({_number_text(k, t)} AS DOUBLE) END"
+    value = f"CASE WHEN {k} = {_q(ABSENT)} THEN 0.0D ELSE {_as_double(_number_text(k, t))} END"
     return Field(value, f"({k} <> {_q(ABSENT)} AND {VALUE} IS NULL)")
 
 

@@ -115,6 +115,12 @@ def outcome_sql(doc_kind: str, success_kind: str, success_text: str, no_doc: str
     )
 
 
+def _with_document(responses: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, ``body`` and its parsed document ``__doc``; lets members repeat in this session."""
+    responses.sparkSession.conf.set(P.DUPLICATE_KEYS, "true")
+    return responses.selectExpr(*columns, "body", f"{P.document('body')} AS __doc")
+
+
 def parse_replies(responses: DataFrame) -> DataFrame:
     """One row per distinct ``response_id``: reply keys, outcome, reason and the 39 columns.
 
@@ -132,7 +138,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         members[column] = P.member("__doc", path)
         if rule == "first_item":
             members[f"{column}_0"] = P.member("__doc", path + "[0]")
-    parsed_doc = responses.select(*REPLY_KEYS, "body", F.try_parse_json(F.col("body")).alias("__doc"))
+    parsed_doc = _with_document(responses, *REPLY_KEYS)
     extracted = parsed_doc.selectExpr(
         *REPLY_KEYS, "__doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
         *[f"{v} AS __v_{m}" for m, v in members.items()],
@@ -191,10 +197,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Each distinct reply with its outcome: success, api_error or http_failure."""
-    doc = responses.select(
-        "response_id", "load_id", "location_id", "http_status", "body",
-        F.try_parse_json(F.col("body")).alias("__doc"),
-    )
+    doc = _with_document(responses, "response_id", "load_id", "location_id", "http_status")
     described = doc.selectExpr(
         "response_id", "load_id", "location_id", "http_status",
         "__doc IS NULL AS __no_doc",
@@ -244,7 +247,7 @@ def apply_fallback(responses: DataFrame, fallback: str | None = None) -> DataFra
 def profile_payload_keys(responses: DataFrame, probes: tuple[str, ...] = ("forecast",)) -> DataFrame:
     """How many distinct replies carry each top-level key, with 0 for absent probe keys."""
     distinct = responses.select("response_id", "body").dropDuplicates(["response_id"])
-    doc = distinct.select("response_id", "body", F.try_parse_json(F.col("body")).alias("__doc"))
+    doc = _with_document(distinct, "response_id")
     objects = doc.where(F.expr(f"{P.body_is_object('__doc', 'body')} = '{P.OBJECT}'"))
     keys = objects.select(
         F.explode(F.map_keys(F.variant_get(F.col("__doc"), "$", "map<string,variant>"))).alias("key"),
@@ -287,7 +290,9 @@ MARKS_SCHEMA = T.StructType([T.StructField("max_id", T.LongType())])
 class RawStore:
     """The raw table with its rejects and its ledger of replies already processed.
 
-    All three are load-partitioned tables below one root folder. ``history`` is an optional
+    All three are load-partitioned tables below one root folder. A load writes its ledger entry
+    last; until that entry is complete, readers of the three tables do not see the load, so a
+    load that died leaves nothing behind that counts. ``history`` is an optional
     read-only raw table that precedes the store's own loads (for example observations loaded
     by an earlier system); it is read, never written.
     """
@@ -309,9 +314,16 @@ class RawStore:
         storage.ensure_table(self.spark, self.marks_dir, MARKS_SCHEMA)
         return self
 
+    def _complete(self, table_dir: str, schema: T.StructType) -> DataFrame:
+        """Rows of the loads whose ledger entry is complete."""
+        done = storage.complete_loads(self.spark, self.ledger_dir)
+        unfinished = sorted(storage.all_loads(self.spark, table_dir) - done)
+        rows = storage.read_loads(self.spark, table_dir, schema, keep_load=True)
+        return rows.where(~F.col("load").isin(unfinished)).drop("load") if unfinished else rows.drop("load")
+
     def loaded(self) -> DataFrame:
         """Rows appended by this store's loads."""
-        return storage.read_loads(self.spark, self.raw_dir, schemas.RAW_SCHEMA)
+        return self._complete(self.raw_dir, schemas.RAW_SCHEMA)
 
     def raw(self) -> DataFrame:
         """The whole raw table: history, then every load."""
@@ -319,13 +331,13 @@ class RawStore:
         return own if self.history is None else self.history.unionByName(own)
 
     def rejects(self) -> DataFrame:
-        return storage.read_loads(self.spark, self.rejects_dir, REJECTS_SCHEMA)
+        return self._complete(self.rejects_dir, REJECTS_SCHEMA)
 
     def ledger(self) -> DataFrame:
-        return storage.read_loads(self.spark, self.ledger_dir, LEDGER_SCHEMA)
+        return self._complete(self.ledger_dir, LEDGER_SCHEMA)
 
-    def high_water_mark(self, excluding_load: str) -> int:
-        """Greatest id used or reserved by raw, outside the load being (re)written.
+    def high_water_mark(self) -> int:
+        """Greatest id used or reserved by raw.
 
         Every load records the greatest id it will use in a small marks table before it
         writes rows, and the history's greatest id is recorded once, so this reads a few
@@ -334,8 +346,7 @@ class RawStore:
         if self.history is not None and not storage.exists(self.spark, storage.load_folder(self.marks_dir, "history")):
             top = self.history.agg(F.max("id")).first()[0]
             self.reserve("history", top if top is not None else 0)
-        marks = storage.read_loads(self.spark, self.marks_dir, MARKS_SCHEMA, keep_load=True)
-        row = marks.where(F.col("load") != excluding_load).agg(F.max("max_id")).first()
+        row = storage.read_loads(self.spark, self.marks_dir, MARKS_SCHEMA).agg(F.max("max_id")).first()
         return int(row[0]) if row[0] is not None else 0
 
     def reserve(self, key: str, max_id: int) -> None:
@@ -351,47 +362,42 @@ def ingest_responses(
     """Load new replies into raw: new ids, ``inserted_at = load_time``; rejects set aside.
 
     Replies already in the ledger are skipped, so loading the same replies again appends
-    nothing. The load's folder key is derived from the new replies themselves, so a load
-    retried after a crash rewrites its own folder instead of appending twice. Ids are the
-    raw high-water mark plus the reply's offset from the smallest new ``response_id``:
-    distinct, above every existing id, and the same on every task retry. The new replies
-    are written once to a staging folder in the store, so the three writes read one stable
-    copy rather than parsing the replies three times; the folder is removed afterwards.
+    nothing; only the ledger's entries between the smallest and greatest ``response_id`` at hand
+    are read. Every attempt writes folders of its own, and its rows count once its ledger entry
+    is complete, so a load that died half-way can be repeated with the same or more replies.
+    Ids are the raw high-water mark plus the reply's offset from the smallest new
+    ``response_id``: distinct, above every existing id, and the same on every task retry. The new
+    replies are written once to a staging folder in the store, so the three writes read one
+    stable copy rather than parsing the replies three times; the folder is removed afterwards.
 
     Returns the load key (None when nothing was new) and the appended rows, with their
     ``response_id``.
     """
     spark = store.spark
     store.ensure()
-    parsed = parse_replies(responses)
-    seen = store.ledger().select("response_id")
+    reach = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    seen = store.ledger().where(F.col("response_id").between(reach[0], reach[1])).select("response_id")
     staging = f"{store.root}/_staging/{uuid.uuid4().hex}"
-    new = storage.materialize(parsed.join(seen, "response_id", "left_anti"), staging)
-    bounds = new.agg(F.min("response_id"), F.max("response_id"), F.count(F.lit(1))).first()
+    new = storage.materialize(parse_replies(responses).join(seen, "response_id", "left_anti"), staging)
+    first, last = new.agg(F.min("response_id"), F.max("response_id")).first()
     appended_schema = T.StructType(
         [T.StructField("response_id", T.LongType())] + list(schemas.RAW_SCHEMA.fields)
     )
-    if bounds[2] == 0:
+    if first is None:
         storage.remove_own_folder(spark, staging)
         return None, spark.createDataFrame([], appended_schema)
-    key = f"{bounds[0]}-{bounds[1]}-{bounds[2]}"
-    base = store.high_water_mark(key)
-    store.reserve(key, base + (bounds[1] - bounds[0]) + 1)
+    key = f"{first}-{last}-{uuid.uuid4().hex[:12]}"
+    base = store.high_water_mark()
+    store.reserve(key, base + (last - first) + 1)
     # Built from text so the wall clock does not move with the driver's or session's zone.
     ts = F.lit(load_time.isoformat(sep=" ")).cast("timestamp_ntz")
     loaded = F.col("outcome") == schemas.LOADED
-    with_ids = new.withColumn(
-        "id",
-        F.when(loaded, F.lit(base) + (F.col("response_id") - F.lit(bounds[0])) + F.lit(1)).cast("bigint"),
-    ).withColumn("inserted_at", ts)
-    accepted = with_ids.where(loaded)
-    storage.write_load(accepted.select(*schemas.RAW_COLUMNS), store.raw_dir, key)
+    new_id = F.col("response_id") - F.lit(first) + F.lit(base + 1)
+    with_ids = new.withColumn("id", F.when(loaded, new_id).cast("bigint")).withColumn("inserted_at", ts)
+    storage.write_load(with_ids.where(loaded).select(*schemas.RAW_COLUMNS), store.raw_dir, key)
     storage.write_load(with_ids.where(~loaded).select(*REJECTS_SCHEMA.fieldNames()), store.rejects_dir, key)
     storage.write_load(with_ids.select(*LEDGER_SCHEMA.fieldNames()), store.ledger_dir, key)
-    appended = storage.read_loads(spark, store.ledger_dir, LEDGER_SCHEMA, keep_load=True).where(
-        (F.col("load") == key) & F.col("id").isNotNull()
-    ).select("response_id", "id").join(
-        spark.read.schema(schemas.RAW_SCHEMA).parquet(storage.load_folder(store.raw_dir, key)), "id"
-    ).select("response_id", *schemas.RAW_COLUMNS)
     storage.remove_own_folder(spark, staging)
-    return key, appended
+    written = spark.read.schema(schemas.RAW_SCHEMA).parquet(storage.load_folder(store.raw_dir, key))
+    response_id = (F.col("id") - F.lit(base + 1) + F.lit(first)).cast("bigint")
+    return key, written.select(response_id.alias("response_id"), *schemas.RAW_COLUMNS)

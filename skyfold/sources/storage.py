@@ -3,9 +3,8 @@
 Two layouts cover every table the jobs write:
 
 * **Load-partitioned tables** (raw, rejects, the load ledger): one sub-folder
-  ``load=<key>`` per load. A load writes its folder with overwrite, so a retried or
-  repeated load replaces its own rows instead of appending them twice, and nothing outside
-  the folder is touched: the table stays append-only.
+  ``load=<key>`` per load. A load writes its own folder and touches nothing outside it: the
+  table stays append-only. Spark writes ``_SUCCESS`` last, which marks a load as complete.
 * **Versioned tables** (the marts): each rebuild writes a new ``v=<n>`` folder. Spark's
   commit protocol writes ``_SUCCESS`` last, and readers only pick versions that have it,
   so a reader sees either the old or the new mart, never a half-written one.
@@ -73,6 +72,17 @@ def write_load(df: DataFrame, table_dir: str, key: str) -> None:
     df.write.mode("overwrite").parquet(load_folder(table_dir, key))
 
 
+def all_loads(spark: SparkSession, table_dir: str) -> set[str]:
+    """Keys of every load folder, finished or not."""
+    return {name[5:] for name in list_children(spark, table_dir) if name.startswith("load=")}
+
+
+def complete_loads(spark: SparkSession, table_dir: str) -> set[str]:
+    """Keys of the loads whose folder was written to its end."""
+    fs, marks = _fs(spark, f"{table_dir.rstrip('/')}/load=*/_SUCCESS")
+    return {st.getPath().getParent().getName()[5:] for st in fs.globStatus(marks) or []}
+
+
 def read_loads(spark: SparkSession, table_dir: str, schema: StructType, keep_load: bool = False) -> DataFrame:
     """All loads of a load-partitioned table, with the declared columns (plus ``load``)."""
     from pyspark.sql.types import StringType, StructField

@@ -55,16 +55,21 @@ def test_rerun_appends_nothing_and_keeps_ids(spark, folder, store):
     assert store.loaded().count() == len(before)
 
 
-def test_retry_after_crash_rewrites_its_own_load(spark, folder, store):
+@pytest.mark.parametrize("share", [1.0, 0.5])
+def test_retry_after_crash_appends_each_reply_once(spark, folder, store, share):
+    """The retry may see more replies than the load that died."""
     responses = tables.responses_table(spark, folder)
-    key, first = I.ingest_responses(store, responses, LOAD_TIME)
-    n = first.count()
+    limit = responses.agg(F.percentile("response_id", share)).first()[0]
+    key, _ = I.ingest_responses(store, responses.where(F.col("response_id") <= limit), LOAD_TIME)
     # Simulate a crash after raw and rejects were written but before the ledger was.
     storage.remove_own_folder(spark, storage.load_folder(store.ledger_dir, key))
-    key2, second = I.ingest_responses(store, responses, LOAD_TIME)
-    assert key2 == key
-    assert store.loaded().count() == n
-    assert second.count() == n
+    assert store.loaded().count() == 0 and store.rejects().count() == 0
+    _, appended = I.ingest_responses(store, responses, LOAD_TIME)
+    parsed = I.parse_replies(responses)
+    expected = I.flatten_observations(parsed).count()
+    assert appended.count() == expected
+    assert store.loaded().count() == expected == store.loaded().select("id").distinct().count()
+    assert store.rejects().count() == I.reject_responses(parsed).count()
 
 
 def test_new_replies_get_ids_above_previous_load(spark, folder, store):
