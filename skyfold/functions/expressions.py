@@ -81,8 +81,8 @@ def rounded_change(current: str | Column, previous: str | Column) -> Column:
     exact = head.cast(_D) + (a - head).cast(_D) + half_ulp15.cast(_D)
     magnitude = exact.cast("decimal(18,2)")
     small = F.when(x < 0, -magnitude).otherwise(magnitude).cast("decimal(18,2)")
-    # Beyond 1e10 the split no longer fits; such values have no fractional digits to lose.
-    large = F.round(x.try_cast("decimal(38,10)"), 2).try_cast("decimal(18,2)")
+    # Beyond 1e10 the split no longer fits a decimal; the 15 digits are written out instead.
+    large = F.format_string("%.14e", x).try_cast("decimal(38,10)").try_cast("decimal(18,2)")
     return (
         F.when(x.isNull() | F.isnan(x) | (a == F.lit(float("inf"))), F.lit(None).cast("decimal(18,2)"))
         .when(a < F.lit(1e10), small)

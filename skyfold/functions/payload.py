@@ -62,19 +62,27 @@ def _is(k: str, code: str) -> str:
 DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def document(body: str = "body") -> str:
-    """The whole text as one JSON document; SQL NULL unless all of it is valid JSON.
+# Where a reply's own document stands in what ``document`` parses.
+ROOT = "$[0]"
 
-    Spark's parser stops after the first complete document. Inside a list that ends in a marker,
-    text after the document either breaks the list or moves the marker away from its place.
-    A repeated member is valid JSON and its last value counts, which needs DUPLICATE_KEYS.
+
+def document(body: str) -> str:
+    """A reply's text, parsed as the first item of a list that ends in a marker.
+
+    Spark's parser stops after the first complete document. Inside the list, text after the reply's
+    document either breaks the list or moves the marker, which ``is_whole`` checks. A repeated
+    member is valid JSON and its last value counts, which needs DUPLICATE_KEYS.
     """
-    listed = f"try_parse_json(concat('[', {body}, ',\"end\"]'))"
-    return f"CASE WHEN try_variant_get({listed}, '$[1]', 'string') = 'end' THEN variant_get({listed}, '$[0]', 'variant') END"
+    return f"try_parse_json(concat('[', {body}, ',\"end\"]'))"
+
+
+def is_whole(doc: str) -> str:
+    """True when all of a reply's text was one valid JSON document."""
+    return f"coalesce(try_variant_get({doc}, '$[1]', 'string') = 'end', false)"
 
 
 def member(doc: str, path: str) -> str:
-    """The sub-document at a JSON path such as ``$.current.astro``; SQL NULL when absent."""
+    """The sub-document at a path such as ``$[0].current.astro``; SQL NULL when absent."""
     return f"variant_get({doc}, '{path}', 'variant')"
 
 
@@ -89,7 +97,7 @@ def body_is_object(doc: str, body: str) -> str:
     Reading the first non-blank character of the text avoids walking the parsed document
     just to name its type.
     """
-    return f"CASE WHEN {doc} IS NOT NULL AND {body} RLIKE '^\\\\s*[{{]' THEN {_q(OBJECT)} ELSE 'XX' END"
+    return f"CASE WHEN {is_whole(doc)} AND {body} RLIKE '^\\\\s*[{{]' THEN {_q(OBJECT)} ELSE 'XX' END"
 
 
 def text_of(v: str) -> str:

@@ -24,6 +24,7 @@ from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.session import new_run_dir
 from skyfold.sources import tables
+from skyfold.sources.named import NamedTables
 from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
 
@@ -36,6 +37,11 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.stage_observations(_raw(spark, data_dir))
 
 
+def _replaced(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace the table that readers know as ``name``; returns what was written."""
+    return NamedTables(spark, new_run_dir(spark, "tables")).replace(name, df)
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.parse_replies(tables.responses_table(spark, data_dir))
 
@@ -51,7 +57,8 @@ def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.reject_responses(_parsed(spark, data_dir))
+    """Replies that yield no observation, also readable as the table ``rejected_responses``."""
+    return _replaced(spark, "rejected_responses", I.reject_responses(_parsed(spark, data_dir)))
 
 
 def apply_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,19 +119,21 @@ def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.current_weather(_staged(spark, data_dir))
+    return _replaced(spark, PL.PUBLISHED["current_weather"], M.current_weather(_staged(spark, data_dir)))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.order_daily(M.daily_summary(_staged(spark, data_dir)))
+    mart = M.daily_summary(_staged(spark, data_dir))
+    return M.order_daily(_replaced(spark, PL.PUBLISHED["daily_summary"], mart))
 
 
 def weather_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.order_trends(M.weather_trends(_staged(spark, data_dir)))
+    mart = M.weather_trends(_staged(spark, data_dir))
+    return M.order_trends(_replaced(spark, PL.PUBLISHED["weather_trends"], mart))
 
 
 def air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.air_quality(_staged(spark, data_dir))
+    return _replaced(spark, PL.PUBLISHED["air_quality"], M.air_quality(_staged(spark, data_dir)))
 
 
 def pollutant_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,19 +161,19 @@ def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_total_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.kpi_total_humidity(current_weather(spark, data_dir))
+    return D.kpi_total_humidity(M.current_weather(_staged(spark, data_dir)))
 
 
 def kpi_total_wind_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.kpi_total_wind_speed(current_weather(spark, data_dir))
+    return D.kpi_total_wind_speed(M.current_weather(_staged(spark, data_dir)))
 
 
 def kpi_mean_epa_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.kpi_mean_epa_index(air_quality(spark, data_dir))
+    return D.kpi_mean_epa_index(M.air_quality(_staged(spark, data_dir)))
 
 
 def kpi_mean_pm2_5(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.kpi_mean_pm2_5(air_quality(spark, data_dir))
+    return D.kpi_mean_pm2_5(M.air_quality(_staged(spark, data_dir)))
 
 
 def temperature_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +193,7 @@ def recent_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.country_conditions(current_weather(spark, data_dir))
+    return D.country_conditions(M.current_weather(_staged(spark, data_dir)))
 
 
 def hottest_city_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +202,14 @@ def hottest_city_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality reports
 
+def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad rows go to ``quarantined_observations``, all others to ``checked_observations``."""
+    judged = Q.with_bad_columns(_raw(spark, data_dir))
+    _replaced(spark, "checked_observations", judged.where(F.size("bad_columns") == 0).drop("bad_columns"))
+    bad = _replaced(spark, "quarantined_observations", judged.where(F.size("bad_columns") > 0))
+    return bad.select("id", "bad_columns")
+
+
 def raw_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.raw_null_profile(_raw(spark, data_dir))
 

@@ -56,6 +56,16 @@ def _order_key(ts: str, tiebreak: str) -> Column:
     return F.struct(F.col(ts).isNull().alias("n"), F.col(ts).alias("t"), F.col(tiebreak).alias("i"))
 
 
+def _next_present(value: str, keys: Sequence[str], *reversed_order: Column) -> Column:
+    """The nearest non-NULL ``value`` after each row.
+
+    It is the last one before the row in reversed order: Spark extends a frame that starts at the
+    first row, but evaluates one that ends at the last row anew for every row.
+    """
+    w = Window.partitionBy(*keys).orderBy(*reversed_order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(value, ignorenulls=True).over(w)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
@@ -117,9 +127,9 @@ def with_nearest_present(
         summary = base.groupBy(*kcols, "__b").agg(F.max_by("__v", order).alias("__s"))
         across = F.last("__s", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1))
     else:
-        inside = F.first("__v", ignorenulls=True).over(w_in.rowsBetween(1, Window.unboundedFollowing))
+        inside = _next_present("__v", [*kcols, "__b"], F.col(ts).desc_nulls_first(), F.col(tiebreak).desc())
         summary = base.groupBy(*kcols, "__b").agg(F.min_by("__v", order).alias("__s"))
-        across = F.first("__s", ignorenulls=True).over(w_b.rowsBetween(1, Window.unboundedFollowing))
+        across = _next_present("__s", kcols, F.col("__b").desc())
     rows = base.withColumn("__in", inside)
     edge = summary.select(*kcols, "__b", across.alias("__edge"))
     joined = rows.join(edge, on=[*kcols, "__b"], how="left")
@@ -154,11 +164,11 @@ def with_nearest_present_around(
     edge = summary.select(
         *kcols, "__b",
         F.last("__last", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1)).alias("__eb"),
-        F.first("__first", ignorenulls=True).over(w_b.rowsBetween(1, Window.unboundedFollowing)).alias("__ea"),
+        _next_present("__first", kcols, F.col("__b").desc()).alias("__ea"),
     )
     rows = base.withColumn(
         "__ib", F.last("__v", ignorenulls=True).over(w_in.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("__ia", F.first("__v", ignorenulls=True).over(w_in.rowsBetween(1, Window.unboundedFollowing)))
+    ).withColumn("__ia", _next_present("__v", [*kcols, "__b"], F.col(ts).desc_nulls_first(), F.col(tiebreak).desc()))
     joined = rows.join(edge, on=[*kcols, "__b"], how="left")
     return (
         joined.withColumn(before, F.coalesce("__ib", "__eb"))

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from skyfold import schemas
 from skyfold.functions import payload as P
 from skyfold.sources import storage
+from skyfold.sources.named import NamedTables
 
 REPLY_KEYS = ["response_id", "load_id", "location_id", "http_status", "requested_at"]
 
@@ -70,10 +71,10 @@ FIELD_RULES = [
 ]
 
 _SECTION_PATH = {
-    "location": "$.location",
-    "current": "$.current",
-    "astro": "$.current.astro",
-    "air": "$.current.air_quality",
+    "location": f"{P.ROOT}.location",
+    "current": f"{P.ROOT}.current",
+    "astro": f"{P.ROOT}.current.astro",
+    "air": f"{P.ROOT}.current.air_quality",
 }
 
 
@@ -131,7 +132,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     and text, the typing rules run on those columns, and duplicates are dropped last, so
     the shuffle carries compact typed rows rather than reply bodies.
     """
-    members: dict[str, str] = {"success": P.member("__doc", "$.success")}
+    members: dict[str, str] = {"success": P.member("__doc", f"{P.ROOT}.success")}
     members.update({f"sec_{s}": P.member("__doc", path) for s, path in _SECTION_PATH.items()})
     for column, section, name, rule in FIELD_RULES:
         path = f"{_SECTION_PATH[section]}.{name}"
@@ -140,12 +141,12 @@ def parse_replies(responses: DataFrame) -> DataFrame:
             members[f"{column}_0"] = P.member("__doc", path + "[0]")
     parsed_doc = _with_document(responses, *REPLY_KEYS)
     extracted = parsed_doc.selectExpr(
-        *REPLY_KEYS, "__doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
+        *REPLY_KEYS, f"NOT {P.is_whole('__doc')} AS __no_doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
         *[f"{v} AS __v_{m}" for m, v in members.items()],
     )
     described = extracted.selectExpr(
         *REPLY_KEYS,
-        "__doc IS NULL AS __no_doc",
+        "__no_doc",
         "__k_doc",
         *[f"{P.kind(f'__v_{m}')} AS __k_{m}" for m in members],
         *[f"{P.text_of(f'__v_{m}')} AS __t_{m}" for m in members],
@@ -200,10 +201,10 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     doc = _with_document(responses, "response_id", "load_id", "location_id", "http_status")
     described = doc.selectExpr(
         "response_id", "load_id", "location_id", "http_status",
-        "__doc IS NULL AS __no_doc",
+        f"NOT {P.is_whole('__doc')} AS __no_doc",
         f"{P.body_is_object('__doc', 'body')} AS __k_doc",
-        f"{P.kind(P.member('__doc', '$.success'))} AS __k_success",
-        f"{P.text_of(P.member('__doc', '$.success'))} AS __t_success",
+        f"{P.kind(P.member('__doc', P.ROOT + '.success'))} AS __k_success",
+        f"{P.text_of(P.member('__doc', P.ROOT + '.success'))} AS __t_success",
     )
     out = described.selectExpr(
         "response_id", "load_id", "location_id", "http_status",
@@ -250,7 +251,7 @@ def profile_payload_keys(responses: DataFrame, probes: tuple[str, ...] = ("forec
     doc = _with_document(distinct, "response_id")
     objects = doc.where(F.expr(f"{P.body_is_object('__doc', 'body')} = '{P.OBJECT}'"))
     keys = objects.select(
-        F.explode(F.map_keys(F.variant_get(F.col("__doc"), "$", "map<string,variant>"))).alias("key"),
+        F.explode(F.map_keys(F.variant_get(F.col("__doc"), P.ROOT, "map<string,variant>"))).alias("key"),
     )
     counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n_payloads"))
     spark = responses.sparkSession
@@ -304,6 +305,7 @@ class RawStore:
         self.rejects_dir = f"{self.root}/rejects"
         self.ledger_dir = f"{self.root}/ledger"
         self.marks_dir = f"{self.root}/id_marks"
+        self.marts = NamedTables(spark, f"{self.root}/marts")
         self.history = history.select(*schemas.RAW_COLUMNS) if history is not None else None
 
     def ensure(self) -> "RawStore":

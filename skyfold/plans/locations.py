@@ -71,17 +71,24 @@ def poll_coverage(locations: DataFrame, parsed: DataFrame) -> DataFrame:
     interval promises (1440 / poll_minutes per day).
 
     Shows places whose feed is thinner than configured, whether requests were never made
-    (few requests) or replies were unusable (few loaded). Replies for unknown locations
-    are ignored; coverage is NULL when the location has no polling interval.
+    (few requests) or replies were unusable (few loaded). An active location has a row for every
+    day from its first (``added_at``) to the last day of the replies, with zeros where none came.
+    Replies for unknown locations are ignored; coverage is NULL without a polling interval.
     """
     loaded = F.col("outcome") == schemas.LOADED
     per_day = parsed.groupBy("location_id", F.to_date("requested_at").alias("request_date")).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(loaded).alias("n_loaded"),
     )
+    first, last = parsed.agg(F.to_date(F.min("requested_at")), F.to_date(F.max("requested_at"))).first()
+    start = F.greatest(F.to_date("added_at"), F.lit(first).cast("date"))
+    due = locations.where(F.col("active") & (start <= F.lit(last).cast("date"))).select(
+        "location_id", F.explode(F.sequence(start, F.lit(last).cast("date"))).alias("request_date")
+    )
     config = locations.select("location_id", "poll_minutes")
     expected = F.when(F.col("poll_minutes") > 0, F.lit(1440.0) / F.col("poll_minutes"))
-    return per_day.join(config, "location_id").select(
+    counts = per_day.join(due, ["location_id", "request_date"], "full_outer").na.fill(0, ["n_requests", "n_loaded"])
+    return counts.join(config, "location_id").select(
         "location_id", "request_date", "poll_minutes",
         expected.alias("expected_polls"), "n_requests", "n_loaded",
         (F.col("n_loaded") / expected).alias("coverage"),

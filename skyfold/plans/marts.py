@@ -290,18 +290,14 @@ FROM raw_weather WHERE {_ANY_POLLUTANT}
 GROUP BY city, CAST(inserted_at AS DATE)
 """
 
-_EPA_CASE = (
-    "CASE latest_us_epa_index "
-    + " ".join(f"WHEN {k} THEN '{v}'" for k, v in X.EPA_STATUS.items())
-    + " ELSE 'Unknown' END"
-)
+_EPA_CASE = "CASE us_epa_index " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in X.EPA_STATUS.items()) + " ELSE 'Unknown' END"
 
 AIR_QUALITY_SQL = f"""
-WITH latest AS ({LATEST_AIR_READING_SQL}),
-daily AS ({DAILY_POLLUTANT_AVERAGES_SQL})
-SELECT l.city, {", ".join("l.latest_" + c for c in schemas.AIR_COLUMNS)},
-       {_EPA_CASE} AS air_quality_status, l.last_measurement_time,
-       {", ".join(f"d.avg_{c} AS daily_avg_{c}" for c in schemas.POLLUTANTS)}
-FROM latest l
-LEFT JOIN daily d ON l.city = d.city AND CAST(l.last_measurement_time AS DATE) = d.measurement_date
+SELECT city, {", ".join(f"{c} AS latest_{c}" for c in schemas.AIR_COLUMNS)},
+       {_EPA_CASE} AS air_quality_status, inserted_at AS last_measurement_time,
+       {", ".join(f"CASE WHEN city IS NOT NULL AND inserted_at IS NOT NULL THEN avg({c}) OVER day END AS daily_avg_{c}"
+                  for c in schemas.POLLUTANTS)}
+FROM raw_weather WHERE {_ANY_POLLUTANT}
+WINDOW day AS (PARTITION BY city, CAST(inserted_at AS DATE))
+QUALIFY row_number() OVER (PARTITION BY city {_NEWEST_FIRST}) = 1
 """

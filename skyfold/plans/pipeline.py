@@ -12,14 +12,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyfold.plans import marts as M
 from skyfold.plans.ingest import RawStore, ingest_responses
 from skyfold.sources import storage
+from skyfold.sources.named import NamedTables
 
 STAGING_VIEW = "stg_weather_data"
 
+# The names under which dashboards read the marts.
+PUBLISHED = {
+    "current_weather": "mart_current_weather",
+    "daily_summary": "mart_daily_summary",
+    "weather_trends": "mart_weather_trends",
+    "air_quality": "mart_air_quality",
+}
+
 
 def build_marts(raw: DataFrame) -> dict[str, DataFrame]:
     """Staging view and the four marts, from a raw DataFrame."""
@@ -33,18 +43,24 @@ def build_marts(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def mart_dir(store: RawStore, name: str) -> str:
-    return f"{store.root}/marts/{name}"
-
-
-def publish_marts(store: RawStore, marts: dict[str, DataFrame]) -> dict[str, str]:
-    """Write each mart as a new version; returns the folder of each published version."""
-    return {name: storage.publish(df, mart_dir(store, name)) for name, df in marts.items()}
+def publish_marts(named: NamedTables, marts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the marts under their published names; returns each as written."""
+    return {name: named.replace(PUBLISHED[name], df) for name, df in marts.items()}
 
 
-def read_mart(store: RawStore, name: str) -> DataFrame | None:
-    """The newest complete version of a mart."""
-    return storage.read_latest(store.spark, mart_dir(store, name))
+def describe_marts(spark: SparkSession) -> DataFrame:
+    """Rows and NULLs per column of every published mart, read by its name."""
+    described = None
+    for name in PUBLISHED.values():
+        mart = spark.table(name)
+        columns = F.array(*[
+            F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("n_null"))
+            for i, c in enumerate(mart.columns, start=1)
+        ])
+        rows = mart.agg(F.count(F.lit(1)).alias("n_rows"), columns.alias("columns")).select("n_rows", F.inline("columns"))
+        part = rows.select(F.lit(name).alias("table_name"), "position", "column_name", "n_rows", "n_null")
+        described = part if described is None else described.unionByName(part)
+    return described
 
 
 def load_and_refresh(store: RawStore, responses: DataFrame, load_time: dt.datetime) -> DataFrame:
@@ -55,10 +71,9 @@ def load_and_refresh(store: RawStore, responses: DataFrame, load_time: dt.dateti
     """
     key, _ = ingest_responses(store, responses, load_time)
     raw = store.raw()
-    published = publish_marts(store, build_marts(raw))
+    published = publish_marts(store.marts, build_marts(raw))
     spark = store.spark
     rejects = 0 if key is None else spark.read.parquet(storage.load_folder(store.rejects_dir, key)).count()
     counts = [("raw_weather", raw.count()), ("rejects", rejects)]
-    for name, folder in published.items():
-        counts.append((name, spark.read.parquet(folder).count()))
+    counts += [(name, mart.count()) for name, mart in published.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

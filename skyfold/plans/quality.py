@@ -235,3 +235,38 @@ SELECT CAST(inserted_at AS DATE) AS measurement_date, {_epa_case('us_epa_index')
 FROM raw_weather WHERE {" OR ".join(f"{c} IS NOT NULL" for c in schemas.POLLUTANTS)}
 GROUP BY 1, 2
 """
+
+
+# Allowed values per column, bounds included.
+RANGES = {
+    "latitude": (-90, 90), "longitude": (-180, 180), "humidity": (0, 100), "cloudcover": (0, 100),
+    "moon_illumination": (0, 100), "wind_degree": (0, 360), "us_epa_index": (1, 6),
+}
+NEVER_NEGATIVE = ["wind_speed", "precip", "visibility", "uv_index", *schemas.POLLUTANTS]
+MOON_PHASES = [
+    "New Moon", "Waxing Crescent", "First Quarter", "Waxing Gibbous",
+    "Full Moon", "Waning Gibbous", "Last Quarter", "Waning Crescent",
+]
+
+
+def with_bad_columns(raw: DataFrame) -> DataFrame:
+    """Add ``bad_columns``: names of the columns whose value is impossible, in column order.
+
+    A row needs a city and a load time; any other column may be NULL.
+    """
+    names = []
+    for name in schemas.RAW_COLUMNS:
+        value, wrong = F.col(name), []
+        if name in ("city", "inserted_at"):
+            wrong.append(value.isNull())
+        if schemas.RAW_SCHEMA[name].dataType.simpleString() == "double":
+            wrong += [F.isnan(value), F.abs(value) == float("inf")]
+        if name in RANGES:
+            wrong.append(~value.between(*RANGES[name]))
+        if name in NEVER_NEGATIVE:
+            wrong.append(value < 0)
+        if name == "moon_phase":
+            wrong.append(~value.isin(MOON_PHASES))
+        if wrong:
+            names.append(F.when(F.array_contains(F.array(*wrong), True), name))
+    return raw.withColumn("bad_columns", F.array_compact(F.array(*names)))

@@ -2,8 +2,8 @@
 
 The location list is split over tasks; each task calls the service for its locations one
 by one with ``pause_seconds`` between calls (not after the last), so the partition count
-sets the overall request rate. The transport is injectable: any callable taking the
-query text and returning ``(http_status, body, error)``. Replies must be landed (written)
+sets the overall request rate. The transport is injectable: any callable taking a row of the
+plan, with all its columns, and returning ``(http_status, body, error)``. Replies must be landed (written)
 before anything else reads them, because Spark may recompute a partition and a
 recomputation would call the service again.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from skyfold import schemas
 
-Transport = Callable[[str], tuple]
+Transport = Callable[[dict], tuple]
 
 FETCHED_SCHEMA = T.StructType(
     [
@@ -45,8 +45,8 @@ def http_transport(base_url: str, access_key: str, timeout_seconds: float = 10.0
     the recorded error text.
     """
 
-    def call(query: str) -> tuple:
-        url = f"{base_url}?{urllib.parse.urlencode({'access_key': access_key, 'query': query})}"
+    def call(place: dict) -> tuple:
+        url = f"{base_url}?{urllib.parse.urlencode({'access_key': access_key, 'query': place['query']})}"
         try:
             with urllib.request.urlopen(url, timeout=timeout_seconds) as reply:
                 return reply.status, reply.read().decode("utf-8", "replace"), None
@@ -72,16 +72,16 @@ def fetch_observations(
         first = True
         for batch in batches:
             out = []
-            for location_id, query in zip(batch["location_id"], batch["query"]):
+            for place in batch.to_dict("records"):
                 if not first and pause_seconds > 0:
                     time.sleep(pause_seconds)
                 first = False
                 requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                status, body, error = transport(query)
-                out.append((location_id, query, requested_at, status, body, error))
+                status, body, error = transport(place)
+                out.append((place["location_id"], place["query"], requested_at, status, body, error))
             yield pd.DataFrame(out, columns=FETCHED_SCHEMA.fieldNames())
 
-    return plan.select("location_id", "query").mapInPandas(run, FETCHED_SCHEMA)
+    return plan.mapInPandas(run, FETCHED_SCHEMA)
 
 
 def land_responses(fetched: DataFrame, folder: str, load_id: int) -> DataFrame:

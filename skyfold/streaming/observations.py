@@ -384,9 +384,9 @@ def start_weather_trends(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch_id)
-        # One file per day: a micro-batch is small, and few files keep later reads cheap.
+        # Few files per day keep later reads cheap; AQE splits a day that is large.
         days = batch.withColumn("day_k", _day_key())
-        days.repartition("day_k").write.mode("overwrite").partitionBy("day_k").parquet(
+        days.hint("rebalance", "day_k").write.mode("overwrite").partitionBy("day_k").parquet(
             storage.load_folder(history_dir, key)
         )
         new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))
@@ -483,7 +483,7 @@ def start_pollution_episodes(
     def sink(batch: DataFrame, batch_id: int) -> None:
         key = _batch_key(batch_id)
         days = batch.withColumn("day_k", F.to_date("inserted_at"))
-        days.repartition("day_k").write.mode("overwrite").partitionBy("day_k").parquet(
+        days.hint("rebalance", "day_k").write.mode("overwrite").partitionBy("day_k").parquet(
             storage.load_folder(history_dir, key)
         )
         new = spark.read.schema(history_schema).parquet(storage.load_folder(history_dir, key))

@@ -9,6 +9,7 @@ replay reads the same base and rewrites the same version, so the result is uncha
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,13 @@ def upsert(
 ) -> None:
     """Replace the rows of ``keys`` present in ``changes`` and write version ``batch_id``.
 
-    Keys compare NULL-safely, so a NULL city is one key like any other.
+    Keys compare NULL-safely, so a NULL city is one key like any other. The changes are written
+    once and read back, as both the keys and the rows are needed: reading a stateful micro-batch
+    twice would update its state twice.
     """
     spark = changes.sparkSession
+    own_copy = f"{table_dir.rstrip('/')}/_changes/{uuid.uuid4().hex}"
+    changes = storage.materialize(changes, own_copy)
     base = base_version(spark, table_dir, batch_id, changes.schema)
     changed_keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in keys]).distinct()
     cond = None
@@ -45,6 +50,7 @@ def upsert(
         cond = c if cond is None else cond & c
     kept = base.join(changed_keys, cond, "left_anti")
     storage.publish(kept.unionByName(changes.select(*base.columns)), table_dir, version=batch_id)
+    storage.remove_own_folder(spark, own_copy)
 
 
 def replace(df: DataFrame, table_dir: str, batch_id: int) -> None:

@@ -2,6 +2,7 @@
 exact counts within stated tolerances, or properties."""
 
 import collections
+import datetime as dt
 import math
 import unicodedata
 
@@ -336,7 +337,8 @@ def test_schemas_have_expected_widths():
 def test_poll_coverage_brute_force(spark, odd):
     resp = tables.responses_table(spark, odd).collect()
     outcome = {rid: out for rid, (out, _) in brute_loader.load((r.response_id, r.http_status, r.body) for r in resp).items()}
-    minutes = {r.location_id: r.poll_minutes for r in tables.locations_table(spark, odd).collect()}
+    places = tables.locations_table(spark, odd).collect()
+    minutes = {r.location_id: r.poll_minutes for r in places}
     first = {}
     for r in resp:
         first.setdefault(r.response_id, r)
@@ -346,6 +348,12 @@ def test_poll_coverage_brute_force(spark, odd):
             key = (r.location_id, r.requested_at.date())
             want[key][0] += 1
             want[key][1] += outcome[rid] == "loaded"
+    days = sorted({r.requested_at.date() for r in resp})
+    for p in places:
+        day = max(days[0], p.added_at.date()) if p.added_at else days[0]
+        while p.active and day <= days[-1]:
+            want[p.location_id, day]  # a day without replies counts as zero
+            day += dt.timedelta(days=1)
     got = {(r.location_id, r.request_date): r for r in jobs.poll_coverage(spark, odd).collect()}
     assert set(got) == set(want)
     for key, (n, ok) in want.items():

@@ -13,7 +13,7 @@ def test_epa_model_beats_majority_class_on_held_out_rows(spark):
     raw = tables.raw_table(spark, data_dir("sf0.01"))
     predictions = models.epa_index_model(raw)
     accuracy = models.classification_accuracy(predictions)
-    truth = collections.Counter(r.us_epa_index for r in predictions.select("us_epa_index").collect())
+    truth = collections.Counter(r.us_epa_index for r in predictions.where("us_epa_index IS NOT NULL").select("us_epa_index").collect())
     majority = max(truth.values()) / sum(truth.values())
     assert predictions.count() > 0
     assert accuracy > majority
@@ -23,10 +23,17 @@ def test_epa_model_beats_majority_class_on_held_out_rows(spark):
 def test_held_out_rows_are_never_trained_on(spark):
     raw = tables.raw_table(spark, data_dir("sf0.001"))
     held = {r.id for r in models.epa_training_rows(raw).where(models.held_out()).select("id").collect()}
-    scored = {r.id for r in models.epa_index_model(raw).select("id").collect()}
+    scored = {r.id for r in models.epa_index_model(raw).where("us_epa_index IS NOT NULL").select("id").collect()}
     assert scored == held
 
 
+def test_readings_without_an_index_get_a_prediction(spark):
+    raw = tables.raw_table(spark, data_dir("sf0.001")).withColumn("us_epa_index", F.expr("if(hour(inserted_at) = 3, 9, us_epa_index)"))
+    lacking = models.measured_readings(raw).where("us_epa_index IS NULL OR us_epa_index NOT BETWEEN 1 AND 6")
+    filled = models.epa_index_model(raw).where("us_epa_index IS NULL AND predicted_epa_index BETWEEN 1 AND 6")
+    assert filled.count() == lacking.count() > 0
+
+
 def test_nowcast_is_no_worse_than_repeating_the_last_reading(spark):
     raw = tables.raw_table(spark, data_dir("sf0.01"))
     model_rmse, persistence_rmse = models.nowcast_backtest(raw)

@@ -93,7 +93,7 @@ def test_load_and_refresh_counts_and_publishes(spark, folder, store):
     assert counts["daily_summary"] == M.daily_summary(staged).count()
     assert counts["weather_trends"] == counts["raw_weather"]
     assert counts["air_quality"] == M.air_quality(staged).count()
-    published = PL.read_mart(store, "current_weather")
+    published = spark.table("mart_current_weather")
     assert published.exceptAll(M.current_weather(staged)).count() == 0
     assert spark.catalog.tableExists(PL.STAGING_VIEW)
     # A second run over the same replies appends nothing and republishes the same marts.
