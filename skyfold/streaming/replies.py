@@ -1,8 +1,7 @@
 """Load provider replies continuously as they land.
 
 ``stream_ingest`` runs the batch loader on each micro-batch. The loader skips replies
-already in its ledger and derives each load's folder from the replies themselves, so a
-replayed micro-batch or a reply landing twice appends nothing; the checkpoint records
+already in its ledger, so a replayed micro-batch or a reply landing twice appends nothing; the checkpoint records
 which files were read, so a restart neither loses nor repeats a file.
 """
 
