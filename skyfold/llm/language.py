@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.llm.text import bounded_batches
@@ -165,16 +165,18 @@ class LanguageModel:
         return pa.StructArray.from_arrays([langs, pa.array(np.where(size > 0, share * sure, 0.0)), spans], ["lang", "score", "spans"])
 
 
-def fit(docs: DataFrame, per_lang: int = 300) -> LanguageModel:
+def fit(docs: DataFrame, per_lang: int = 400) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``, from ``per_lang`` documents a language at most.
 
-    The documents are those with the smallest hashed ids, so the model doesn't change from run to
-    run. Rows without text or language are not learned from.
+    Ids are hashed into ``per_lang`` slots and each language's smallest id in a slot is taken, so the
+    model doesn't change from run to run, and a very common language is reduced before any shuffle.
+    Rows without text or language are not learned from.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.where("lang is not null and text is not null and doc_id is not null")
-    chosen = usable.select("doc_id", "lang", F.row_number().over(order).alias("nth")).where(F.col("nth") <= per_lang)
-    rows = usable.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("lang", "nth").select("text", "lang").collect()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(per_lang)).alias("slot")
+    chosen = usable.groupBy("lang", slot).agg(F.min("doc_id").alias("doc_id")).select("doc_id", "lang")
+    texts = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+    rows = texts.orderBy("lang", "doc_id").collect()
     if not rows:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros((len(SCRIPTS) + 2, 0), bool))
     return LanguageModel.fit([r["text"] for r in rows], [r["lang"] for r in rows])

@@ -150,9 +150,10 @@ def run_hashes(hashes: np.ndarray, n: int, seed: int = 0) -> np.ndarray:
 def sample_texts(docs: DataFrame, pattern: str, n: int) -> list[str]:
     """The texts matching ``pattern`` of the ``n`` documents with the smallest hashed ids, for learning.
 
-    The ids are chosen before any text is moved, so the driver receives ``n`` texts and no more.
+    The ids are chosen before any text is moved, and of rows that repeat an id one is taken, so the
+    driver receives ``n`` texts and no more.
     """
     usable = docs.where(F.col("text").rlike(pattern) & F.col("doc_id").isNotNull()).select("doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id").orderBy("doc_id", "text").collect()
-    return [row["text"] for row in rows if row["text"] is not None]
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen.distinct()), "doc_id")
+    return [row["text"] for row in texts.groupBy("doc_id").agg(F.min("text").alias("text")).orderBy("doc_id").collect()]
