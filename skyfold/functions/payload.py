@@ -4,11 +4,10 @@ Replies are parsed once with ``try_parse_json`` into VARIANT, which keeps the di
 that the loading rules need and that ``from_json`` loses: an absent member versus JSON
 ``null``, the number ``0`` versus the text ``"0"``, ``2.5`` versus ``"2.5"``.
 
-Each member is then reduced to two plain columns, extracted once: its JSON *kind* (a
-one-letter code) and its *text* (a string as is, a number or boolean as written, a list
-or object as JSON). Every rule below is a small SQL expression over that pair. The rules
-are written as SQL text so that building the ~100-column projection costs one parser call
-per column instead of thousands of client-side calls.
+Each member is then reduced to two plain values, extracted once: its JSON *kind* (a
+two-letter code) and its *text* (a string as is, a number or boolean as written, a list
+or object as JSON). Every rule below is a small SQL expression over that pair, written as SQL
+text so that it can be applied to a whole list of members at once.
 
 Every reader returns a :class:`Field`: the typed value and a boolean ``bad`` that is true
 when the member is present but cannot be stored in its column. A bad field does not raise
@@ -105,6 +104,15 @@ def text_of(v: str) -> str:
     return f"try_variant_get({v}, '$', 'string')"
 
 
+def description(v: str, with_item: bool = False) -> str:
+    """A struct of a sub-document's ``kind`` and ``text``, and those of its first item if asked for."""
+    parts = {"kind": kind(v), "text": text_of(v)}
+    if with_item:
+        item = member(v, "$[0]")
+        parts |= {"item_kind": kind(item), "item_text": text_of(item)}
+    return f"named_struct({', '.join(f"'{name}', {sql}" for name, sql in parts.items())})"
+
+
 def text(k: str, t: str) -> Field:
     """Text columns copy strings; numbers and booleans are stored as their text."""
     return Field(f"CASE WHEN {_in(k, STRING, NUMBER, BOOLEAN)} THEN {t} END", _in(k, ARRAY, OBJECT))

@@ -100,6 +100,34 @@ def with_previous(
     return out.drop(*kcols, "__b", "__prev", "__rn", "__edge", "__p")
 
 
+def with_recent(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    tiebreak: str,
+    column: str,
+    n: int,
+    name: str,
+    bucket: str | None = None,
+) -> DataFrame:
+    """Add ``name``: structs holding ``column`` of up to ``n`` rows before each row, nearest first.
+
+    One window pass serves all ``n`` rows. A bucket's own last ``n`` rows are its summary, so at a
+    bucket's start the summaries of ``n`` buckets before it are enough.
+    """
+    base, kcols = _key_columns(df, keys)
+    base = base.withColumn("__b", _bucket(ts, _unit(df, bucket)))
+    value = F.struct(F.col(column))
+    w_in = Window.partitionBy(*kcols, "__b").orderBy(F.col(ts).asc_nulls_last(), F.col(tiebreak).asc())
+    rows = base.withColumn("__in", F.collect_list(value).over(w_in.rowsBetween(-n, -1)))
+    last = F.max_by(F.slice(F.reverse(F.concat("__in", F.array(value))), 1, n), _order_key(ts, tiebreak))
+    w_b = Window.partitionBy(*kcols).orderBy(F.col("__b").asc())
+    earlier = F.flatten(F.reverse(F.collect_list("__last").over(w_b.rowsBetween(-n, -1))))
+    edge = rows.groupBy(*kcols, "__b").agg(last.alias("__last")).select(*kcols, "__b", earlier.alias("__edge"))
+    joined = rows.join(edge, on=[*kcols, "__b"], how="left")
+    return joined.withColumn(name, F.slice(F.concat(F.reverse("__in"), "__edge"), 1, n)).drop(*kcols, "__b", "__in", "__edge")
+
+
 def with_nearest_present(
     df: DataFrame,
     keys: Sequence[str],

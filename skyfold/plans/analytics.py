@@ -154,47 +154,41 @@ def sigma_clipped_daily_means(raw: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean temperature per city and load date after iterated 3-sigma clipping.
 
     Each pass computes every group's mean and population deviation with one partial
-    aggregate, joins them back, and drops values beyond ``sigmas`` deviations. Passes
-    repeat until no group drops anything; a group with zero deviation stops at once. Each
-    pass's survivors are checkpointed to the shared folder, so lineage stays one pass long
-    and a lost executor only repeats the current pass.
+    aggregate, joins them back, and drops values beyond ``sigmas`` deviations. A group that
+    drops nothing is settled; only the other groups' values go on to the next pass. Those are
+    checkpointed to the shared folder, so lineage stays one pass long and a lost executor only
+    repeats the current pass.
     """
     shared_dir(raw.sparkSession)
     keys = ["city", "weather_date"]
-    values = raw.where(F.col("temperature").isNotNull() & F.col("inserted_at").isNotNull()).select(
+    rows = raw.where(F.col("temperature").isNotNull() & F.col("inserted_at").isNotNull()).select(
         "city", X.load_date("inserted_at").alias("weather_date"), F.col("temperature").alias("t")
     )
-    kept = values.checkpoint()
-    initial = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_total"))
+    outside = (F.col("s") > 0) & (F.abs(F.col("t") - F.col("m")) > F.lit(sigmas) * F.col("s"))
     passes: list[DataFrame] = []
     while True:
-        stats = kept.groupBy(*keys).agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s"))
-        flagged = join_on_keys(kept, stats, keys).withColumn(
-            "__drop", (F.col("s") > 0) & (F.abs(F.col("t") - F.col("m")) > F.lit(sigmas) * F.col("s"))
+        stats = rows.groupBy(*keys).agg(
+            F.avg("t").alias("m"), F.stddev_pop("t").alias("s"), F.count(F.lit(1)).alias("n")
         )
-        # One small row per group that dropped something in this pass.
-        dropping = flagged.where("__drop").select(*keys).distinct().checkpoint()
-        if dropping.isEmpty():
-            final = stats
+        marked = join_on_keys(rows, stats, keys).withColumn("outside", outside)
+        dropping = marked.where("outside").groupBy(*keys).agg(F.count(F.lit(1)).alias("n_outside"))
+        # One row per group that is still being clipped.
+        groups = join_on_keys(stats, dropping, keys, "left").withColumn("rounds", F.lit(len(passes))).checkpoint()
+        passes.append(groups)
+        unsettled = groups.where("n_outside IS NOT NULL").select(*keys)
+        if unsettled.isEmpty():
             break
-        passes.append(dropping)
-        kept = flagged.where(~F.col("__drop")).select(*keys, "t").checkpoint()
-    counts = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_kept"))
-    out = join_on_keys(join_on_keys(initial, final, keys), counts, keys)
-    if passes:
-        dropped_in = passes[0]
-        for p in passes[1:]:
-            dropped_in = dropped_in.unionByName(p)
-        rounds = dropped_in.groupBy(*keys).agg(F.count(F.lit(1)).alias("rounds"))
-        out = join_on_keys(out, rounds, keys, "left")
-    else:
-        out = out.withColumn("rounds", F.lit(0))
-    return out.select(
+        rows = join_on_keys(marked.where("NOT outside").select(*keys, "t"), unsettled, keys, "left_semi").checkpoint()
+    settled = passes[0]
+    for p in passes[1:]:
+        settled = settled.unionByName(p)
+    totals = passes[0].select(*keys, F.col("n").alias("n_total"))
+    return join_on_keys(settled.where("n_outside IS NULL"), totals, keys).select(
         *keys,
         F.col("m").alias("clipped_mean"),
-        "n_kept",
-        (F.col("n_total") - F.col("n_kept")).alias("n_removed"),
-        F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds"),
+        F.col("n").alias("n_kept"),
+        (F.col("n_total") - F.col("n")).alias("n_removed"),
+        "rounds",
     )
 
 

@@ -77,28 +77,18 @@ _SECTION_PATH = {
     "air": f"{P.ROOT}.current.air_quality",
 }
 
-
-def _read(rule: str, column: str) -> P.Field:
-    k, t = f"__k_{column}", f"__t_{column}"
-    if rule == "text":
-        return P.text(k, t)
-    if rule == "double":
-        return P.double(k, t)
-    if rule == "int":
-        return P.integer(k, t, "INT")
-    if rule == "bigint":
-        return P.integer(k, t, "BIGINT")
-    if rule == "coordinate":
-        return P.coordinate(k, t)
-    if rule == "local_clock":
-        return P.local_clock(k, t)
-    if rule == "first_item":
-        return P.first_item(k, t, f"__k_{column}_0", f"__t_{column}_0")
-    if rule == "air":
-        return P.air_value(k, t, index=False)
-    if rule == "air_index":
-        return P.air_value(k, t, index=True)
-    raise ValueError(rule)
+# The typing rule of each reader, given the SQL for a member's JSON kind and text.
+_READERS = {
+    "text": P.text,
+    "double": P.double,
+    "int": P.integer,
+    "bigint": lambda k, t: P.integer(k, t, "BIGINT"),
+    "coordinate": P.coordinate,
+    "local_clock": P.local_clock,
+    "first_item": lambda k, t: P.first_item(k, t, "m.item_kind", "m.item_text"),
+    "air": P.air_value,
+    "air_index": lambda k, t: P.air_value(k, t, index=True),
+}
 
 
 def outcome_sql(doc_kind: str, success_kind: str, success_text: str, no_doc: str) -> str:
@@ -128,56 +118,55 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``outcome`` is the final one: 'loaded', 'api_error', 'http_failure' or
     'invalid_payload'; ``reason`` says which rule refused the reply (NULL when loaded).
 
-    Each body is parsed once. Every member is extracted once and reduced to its JSON kind
-    and text, the typing rules run on those columns, and duplicates are dropped last, so
-    the shuffle carries compact typed rows rather than reply bodies.
+    Each body is parsed once and each section is read once. Members that follow the same rule
+    are typed as one list, so a rule is compiled once however many members use it. Duplicates are
+    dropped last, so the shuffle carries compact typed rows rather than reply bodies.
     """
-    members: dict[str, str] = {"success": P.member("__doc", f"{P.ROOT}.success")}
-    members.update({f"sec_{s}": P.member("__doc", path) for s, path in _SECTION_PATH.items()})
-    for column, section, name, rule in FIELD_RULES:
-        path = f"{_SECTION_PATH[section]}.{name}"
-        members[column] = P.member("__doc", path)
-        if rule == "first_item":
-            members[f"{column}_0"] = P.member("__doc", path + "[0]")
-    parsed_doc = _with_document(responses, *REPLY_KEYS)
-    extracted = parsed_doc.selectExpr(
+    success = P.member("__doc", f"{P.ROOT}.success")
+    sections = {
+        section: ", ".join(f"`{name}`: variant" for _, s, name, _ in FIELD_RULES if s == section)
+        for section in _SECTION_PATH
+    }
+    described = _with_document(responses, *REPLY_KEYS).selectExpr(
         *REPLY_KEYS, f"NOT {P.is_whole('__doc')} AS __no_doc", f"{P.body_is_object('__doc', 'body')} AS __k_doc",
-        *[f"{v} AS __v_{m}" for m, v in members.items()],
-    )
-    described = extracted.selectExpr(
-        *REPLY_KEYS,
-        "__no_doc",
-        "__k_doc",
-        *[f"{P.kind(f'__v_{m}')} AS __k_{m}" for m in members],
-        *[f"{P.text_of(f'__v_{m}')} AS __t_{m}" for m in members],
+        f"{P.kind(success)} AS __k_success", f"{P.text_of(success)} AS __t_success",
+        *[f"{P.member('__doc', path)} IS NULL AS __no_{s}" for s, path in _SECTION_PATH.items()],
+        *[f"try_variant_get(__doc, '{_SECTION_PATH[s]}', 'struct<{names}>') AS __s_{s}" for s, names in sections.items()],
     )
-
-    values: list[str] = []
-    field_checks: list[tuple[str, str]] = []
-    for column, _section, _name, rule in FIELD_RULES:
-        f = _read(rule, column)
-        values.append(f"CAST({f.value} AS {schemas.RAW_TYPES[column].simpleString()}) AS {column}")
-        field_checks.append(
-            (f"{column} is not a valid {schemas.RAW_TYPES[column].simpleString()}", f.bad.replace(P.VALUE, column))
-        )
-    structural = [
+    columns = {rule: [f for f in FIELD_RULES if f[3] == rule] for rule in _READERS}
+    fields = {rule: read("m.kind", "m.text") for rule, read in _READERS.items()}
+    classified = f"{outcome_sql('__k_doc', '__k_success', '__t_success', '__no_doc')} AS classified"
+    kinds = ["__k_doc", *[f"__k_{s}" for s in _SECTION_PATH]]
+    # Only an object can be read as a struct. Naming a section's exact type would walk all of it.
+    section_kinds = [
+        f"CASE WHEN __s_{s} IS NOT NULL THEN '{P.OBJECT}' WHEN __no_{s} THEN '{P.ABSENT}' ELSE 'XX' END AS __k_{s}"
+        for s in _SECTION_PATH
+    ]
+    members = described.selectExpr(*REPLY_KEYS, classified, "__k_doc", *section_kinds, *[
+        f"transform(array({', '.join(f'__s_{s}.`{name}`' for _, s, name, _ in found)}), "
+        f"v -> {P.description('v', with_item=rule == 'first_item')}) AS __m_{rule}"
+        for rule, found in columns.items()
+    ])
+    # Values first, checks second: a check reads the typed value instead of deriving it again.
+    values = members.selectExpr("*", *[f"transform(__m_{r}, m -> {f.value}) AS __v_{r}" for r, f in fields.items()])
+    checked = values.selectExpr(*REPLY_KEYS, "classified", *kinds, *[f"__v_{r}" for r in fields], *[
+        f"transform(__m_{r}, (m, i) -> {f.bad.replace(P.VALUE, f'get(__v_{r}, i)')}) AS __b_{r}" for r, f in fields.items()
+    ])
+    place = {f[0]: f"{rule}, {i}" for rule, found in columns.items() for i, f in enumerate(found)}
+    types = {column: schemas.RAW_TYPES[column].simpleString() for column in place}
+    checks = [
         ("body is not a JSON object", f"__k_doc <> '{P.OBJECT}'"),
-        ("location is missing or not an object", f"__k_sec_location <> '{P.OBJECT}'"),
-        ("current is missing or not an object", f"__k_sec_current <> '{P.OBJECT}'"),
-        ("astro is not an object", f"__k_sec_astro NOT IN ('{P.ABSENT}', '{P.OBJECT}')"),
-        ("air_quality is not an object", f"__k_sec_air NOT IN ('{P.ABSENT}', '{P.OBJECT}')"),
+        ("location is missing or not an object", f"__k_location <> '{P.OBJECT}'"),
+        ("current is missing or not an object", f"__k_current <> '{P.OBJECT}'"),
+        ("astro is not an object", f"__k_astro NOT IN ('{P.ABSENT}', '{P.OBJECT}')"),
+        ("air_quality is not an object", f"__k_air NOT IN ('{P.ABSENT}', '{P.OBJECT}')"),
+        *[(f"{column} is not a valid {types[column]}", f"get(__b_{place[column]})") for column, *_ in FIELD_RULES],
     ]
-    checks = structural + field_checks
     invalid = "CASE " + " ".join(f"WHEN {cond} THEN '{text}'" for text, cond in checks) + " END"
-    classified = outcome_sql("__k_doc", "__k_success", "__t_success", "__no_doc")
-    # Values first, checks second: a check reads its value column instead of re-deriving
-    # it, so the member kinds and texts are carried into the check projection.
-    passthrough = ["__k_doc", *[f"__k_{m}" for m in members], *[f"__t_{m}" for m in members]]
-    typed = described.selectExpr(
-        *REPLY_KEYS, f"{classified} AS classified", *passthrough, *values,
-    ).selectExpr(
-        *REPLY_KEYS, "classified", f"{invalid} AS __invalid", *schemas.PAYLOAD_COLUMNS, *passthrough
-    ).select(*REPLY_KEYS, "classified", "__invalid", *schemas.PAYLOAD_COLUMNS)
+    typed = checked.selectExpr(
+        *REPLY_KEYS, "classified", f"{invalid} AS __invalid",
+        *[f"CAST(get(__v_{place[column]}) AS {types[column]}) AS {column}" for column in schemas.PAYLOAD_COLUMNS],
+    )
     reason = (
         f"CASE WHEN classified = '{schemas.API_ERROR}' THEN 'provider reported an error' "
         f"WHEN classified = '{schemas.HTTP_FAILURE}' THEN 'no usable HTTP reply' ELSE __invalid END"

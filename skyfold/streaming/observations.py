@@ -316,11 +316,10 @@ def _null_safe_semi(df: DataFrame, keys: DataFrame, column: str, how: str = "lef
 
 
 def trends_for_batch(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Trend rows to (re)write for a micro-batch: each new row, and every later row of its city.
+    """Trend rows to (re)write for a micro-batch: each new row, and the row after it in its city.
 
-    A late row changes its own change values and its successor's. Recomputing from the
-    affected city's earliest new row onwards, with the row just before it as context,
-    covers both; cities without new rows are untouched.
+    A late row changes its own change values and its successor's, and no others. Both are found
+    from the city's earliest new row onwards, with the row just before it as context.
     """
     order = _newest_key()
     firsts = new.groupBy("city").agg(F.min(order).alias("__first"))
@@ -329,10 +328,11 @@ def trends_for_batch(history: DataFrame, new: DataFrame) -> DataFrame:
     ).drop("__c")
     before = old.where(order < F.col("__first"))
     context = before.groupBy("city").agg(F.max_by(F.struct(*TREND_INPUT), order).alias("__r")).select("__r.*")
-    tail = old.where(order >= F.col("__first")).select(*TREND_INPUT).unionByName(new.select(*TREND_INPUT))
-    rows = tail.withColumn("__ctx", F.lit(False)).unionByName(context.withColumn("__ctx", F.lit(True)))
-    computed = with_trend_columns(with_previous(rows, ["city"], "inserted_at", "id", TREND_MEASURES))
-    return computed.where(~F.col("__ctx")).select(*TREND_STREAM_SCHEMA.fieldNames())
+    known = old.where(order >= F.col("__first")).select(*TREND_INPUT).unionByName(context)
+    rows = known.withColumn("is_new", F.lit(False)).unionByName(new.select(*TREND_INPUT, F.lit(True).alias("is_new")))
+    computed = with_previous(rows, ["city"], "inserted_at", "id", [*TREND_MEASURES, "is_new"])
+    changed = computed.where(F.col("is_new") | F.coalesce("prev_is_new", F.lit(False)))
+    return with_trend_columns(changed).select(*TREND_STREAM_SCHEMA.fieldNames())
 
 
 _LAST_DAY = "9999-12-31"

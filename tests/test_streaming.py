@@ -150,19 +150,29 @@ def test_dashboard_kpis_from_streams(spark, raw, files):
     assert got.mean_pm2_5 == pytest.approx(air.agg(F.avg("latest_pm2_5")).first()[0])
 
 
-def test_hourly_counts_never_exceed_batch_counts(spark, raw, files):
+def test_a_late_row_rewrites_itself_and_its_successor(spark, raw):
+    city = raw.where("city is not null and inserted_at is not null").groupBy("city").count().orderBy(F.desc("count")).first().city
+    rows = raw.where(F.col("city") == city).select(*SO.TREND_INPUT)
+    ordered = [r.id for r in rows.orderBy(F.col("inserted_at").asc_nulls_last(), "id").collect()]
+    late = ordered[len(ordered) // 2]
+    written = SO.trends_for_batch(rows.where(F.col("id") != late), rows.where(F.col("id") == late))
+    assert {r.id for r in written.collect()} == set(ordered[len(ordered) // 2 :][:2])
+
+
+def test_hourly_counts_are_exact_for_closed_hours(spark, raw, files):
     base = tempfile.mkdtemp(prefix="skyfold-hourly-")
     source, root = os.path.join(base, "in"), os.path.join(base, "out")
     _deliver(files, source, [0, 1, 2])
-    _run(SO.start_hourly_counts, spark, source, root)
+    SO.start_hourly_counts(spark, source, root).awaitTermination()  # one micro-batch, so no row is late
     got = {(r.city, r.hour_start): r.n_observations for r in SO.read_hourly_counts(spark, root).collect()}
     exact = collections.Counter(
         (r.city, r.inserted_at.replace(minute=0, second=0, microsecond=0))
         for r in raw.select("city", "inserted_at").collect() if r.inserted_at is not None
     )
+    closed = max(hour for _, hour in exact) - dt.timedelta(hours=3)
     assert got
-    for key, n in got.items():
-        assert n <= exact[key]
+    assert all(exact[key] == n for key, n in got.items())
+    assert {key for key in exact if key[1] <= closed} <= set(got)
 
 
 def test_stream_ingest_equals_batch_ingest(spark):
