@@ -199,9 +199,10 @@ def fill_missing_temperature(raw: DataFrame) -> DataFrame:
 
     Uses the nearest earlier and nearest later readings with a temperature (in
     ``inserted_at``, ``id`` order); equal neighbour times give their mean; a row missing
-    either neighbour keeps NULL. Rows without a load time are left out.
+    either neighbour keeps NULL. Rows without a load time stay as they are and are no neighbours.
     """
-    rows = raw.where(F.col("inserted_at").isNotNull()).select("id", "city", "inserted_at", "temperature")
+    every = raw.select("id", "city", "inserted_at", "temperature")
+    rows = every.where(F.col("inserted_at").isNotNull())
     point: Column = F.when(
         F.col("temperature").isNotNull(),
         F.struct(F.col("inserted_at").alias("ts"), F.col("temperature").alias("t")),
@@ -212,11 +213,12 @@ def fill_missing_temperature(raw: DataFrame) -> DataFrame:
     part = F.timestamp_diff("MICROSECOND", F.col("__before.ts"), F.col("inserted_at")).cast("double")
     interpolated = F.when(span == 0, (t0 + t1) / 2).otherwise(t0 + (t1 - t0) * part / span)
     can_fill = F.col("temperature").isNull() & F.col("__before").isNotNull() & F.col("__after").isNotNull()
-    return both.select(
+    filled = both.select(
         "id", "city", "inserted_at",
         F.when(can_fill, interpolated).otherwise(F.col("temperature")).alias("temperature"),
         can_fill.alias("was_filled"),
     )
+    return filled.unionByName(every.where(F.col("inserted_at").isNull()).withColumn("was_filled", F.lit(False)))
 
 
 _BEFORE = "OVER (PARTITION BY city ORDER BY inserted_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -239,4 +241,6 @@ SELECT id, city, inserted_at,
   ELSE temperature END AS temperature,
   (temperature IS NULL AND t0 IS NOT NULL AND t1 IS NOT NULL) AS was_filled
 FROM w
+UNION ALL
+SELECT id, city, inserted_at, temperature, FALSE FROM raw_weather WHERE inserted_at IS NULL
 """

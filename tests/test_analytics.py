@@ -320,12 +320,13 @@ def test_poll_plan_keeps_query_text_exactly(spark, odd):
 def test_interpolation_fills_between_neighbours(spark):
     # Made-up readings: a gap at 01:00 between 10.0 at 00:00 and 14.0 at 02:00.
     rows = [(1, "X", "2025-01-01 00:00:00", 10.0), (2, "X", "2025-01-01 01:00:00", None),
-            (3, "X", "2025-01-01 02:00:00", 14.0), (4, "X", "2025-01-01 03:00:00", None)]
+            (3, "X", "2025-01-01 02:00:00", 14.0), (4, "X", "2025-01-01 03:00:00", None),
+            (5, "X", None, 99.0), (6, "X", None, None)]  # without a load time: kept, but no neighbours
     df = spark.createDataFrame(rows, "id long, city string, t string, temperature double").select(
         "id", "city", F.col("t").cast("timestamp_ntz").alias("inserted_at"), "temperature"
     )
     got = {r.id: (r.temperature, r.was_filled) for r in analytics.fill_missing_temperature(df).collect()}
-    assert got == {1: (10.0, False), 2: (12.0, True), 3: (14.0, False), 4: (None, False)}
+    assert got == {1: (10.0, False), 2: (12.0, True), 3: (14.0, False), 4: (None, False), 5: (99.0, False), 6: (None, False)}
 
 
 def test_schemas_have_expected_widths():
