@@ -61,9 +61,9 @@ def reject_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replaced(spark, "rejected_responses", I.reject_responses(_parsed(spark, data_dir)))
 
 
-def apply_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fallback substitution as configured by default: off."""
-    return I.apply_fallback(tables.responses_table(spark, data_dir))
+def apply_fallback(spark: SparkSession, data_dir: str, fallback: str | None = I.STAND_IN) -> DataFrame:
+    """Replies with a stand-in document for each failed one; None switches that off."""
+    return I.apply_fallback(tables.responses_table(spark, data_dir), fallback)
 
 
 def profile_payload_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -216,6 +216,10 @@ def reject_responses(parsed: DataFrame) -> DataFrame:
     )
 
 
+#: What a failed reply's body can be replaced with.
+STAND_IN = '{"location":{"name":"New York"},"current":{}}'
+
+
 def apply_fallback(responses: DataFrame, fallback: str | None = None) -> DataFrame:
     """Replace each failed reply's body with a stand-in document, flagging it.
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from skyfold import schemas
+from skyfold import jobs, schemas
 from skyfold.plans import ingest as I
 from skyfold.plans import marts as M
 from skyfold.plans import pipeline as PL
@@ -110,3 +110,14 @@ def test_fallback_is_off_by_default_and_flags_substitutions(spark, folder):
     failed = I.classify_responses(responses).where(F.col("outcome") != "success").count()
     assert on.where("is_fallback").count() == failed
     assert on.where("is_fallback AND body <> '" + stand_in + "'").count() == 0
+
+
+def test_fallback_job_substitutes_unless_switched_off(spark, folder):
+    outcome = {r.response_id: r.outcome for r in jobs.classify_responses(spark, folder).collect()}
+    bodies = {r.response_id: r.body for r in tables.responses_table(spark, folder).collect()}
+    failed = {i for i, o in outcome.items() if o in ("api_error", "http_failure")}
+    stand_in = '{"location":{"name":"New York"},"current":{}}'
+    want = {i: (i in failed, stand_in if i in failed else bodies[i]) for i in outcome}
+    assert failed and {r.response_id: (r.is_fallback, r.body) for r in jobs.apply_fallback(spark, folder).collect()} == want
+    off = {r.response_id: (r.is_fallback, r.body) for r in jobs.apply_fallback(spark, folder, None).collect()}
+    assert off == {i: (False, bodies[i]) for i in outcome}
