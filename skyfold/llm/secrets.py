@@ -20,6 +20,9 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{16,}")
 _CANDIDATE = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}+")
 _DIGIT = re.compile("[0-9]")
+# Whether any pattern has a match, for Spark.
+_MATCH = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
+          "|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
 _BEFORE, _WIDTH = 24, 80  # characters of context before a candidate, and in all
 _FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string"
 
@@ -75,7 +78,7 @@ class CharacterNetwork:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, recall: float = 0.98, filters: int = 12, epochs: int = 12) -> CharacterNetwork:
-        """Train on labelled findings; a fifth of them is kept for calibration and the threshold.
+        """Train on labelled findings; a fifth of each kind is kept for calibration and the threshold.
 
         The threshold is the highest that finds the share ``recall`` of the secrets kept apart, and at
         least one half.
@@ -85,7 +88,9 @@ class CharacterNetwork:
         if len(set(y.tolist())) < 2:
             return net
         order = rng.permutation(len(y))
-        apart, learn = order[: len(y) // 5], order[len(y) // 5 :]
+        kinds = [order[y[order] == kind] for kind in (0, 1)]
+        sizes = [-(-(len(kind) - 1) // 5) for kind in kinds]  # at least one, if another is left to learn from
+        apart, learn = (np.concatenate(part) for part in zip(*(np.split(kind, [n]) for kind, n in zip(kinds, sizes, strict=True)), strict=True))
         past = [np.full(p.shape, 1e-8) for p in (net.filters, net.bias, net.weights)]
         for _ in range(epochs):
             for batch in np.array_split(rng.permutation(learn), max(1, len(learn) // 64)):
@@ -119,12 +124,15 @@ def format_spans(spans: list[Span]) -> str:
 
 
 def fit(docs: DataFrame, examples: int = 3000) -> CharacterNetwork:
-    """Learn from the candidates of at most ``examples`` documents that hold a digit.
+    """Learn from the candidates of at most ``examples`` documents, half of them with a pattern match.
 
+    Both halves are drawn by themselves, so that rare secrets are learned too.
     The labelled findings are the patterns' matches; the other candidates are taken as harmless.
     """
     x, y = [], []
-    for text in sample_texts(docs, "[A-Za-z0-9+/_.=-]{12}", examples):
+    matched = F.col("text").rlike(_MATCH)
+    texts = [t for part in (docs.where(matched), docs.where(~matched)) for t in sample_texts(part, "[A-Za-z0-9+/_.=-]{12}", examples // 2)]
+    for text in texts:
         for start, kind, _ in find_candidates(text, find_patterns(text)):
             x.append(_characters(text, start))
             y.append(kind < 3)
