@@ -19,7 +19,6 @@ _NAMES = tuple(b"password passwd secret token apikey api_key".split())
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("(?<![0-9a-f])[0-9a-f]{16,}")
 _CANDIDATE = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}+")
-_DIGIT = re.compile("[0-9]")
 # Whether any pattern has a match, for Spark.
 _MATCH = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
           "|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
@@ -41,8 +40,8 @@ def find_patterns(text: str) -> list[Span]:
 
 
 def find_candidates(text: str, base: list[Span]) -> list[Span]:
-    """The pattern matches, and all other tokens of 12 or more characters that have a digit."""
-    more = [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text) if _DIGIT.search(m[0])] if _DIGIT.search(text) else []
+    """The pattern matches, and all other tokens of 12 or more characters."""
+    more = [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text)]
     return base + [c for c in more if all(c[2] <= b[0] or c[0] >= b[2] for b in base)]
 
 
