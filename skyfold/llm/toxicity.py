@@ -128,7 +128,7 @@ class ExampleIndex:
         term = np.repeat(np.arange(len(self.terms)), np.diff(self.postings[self.entries]))
         for i in range(len(self.labels)):
             own = order[bounds[i] : bounds[i + 1]]
-            found, score = self.nearest(term[own], self.weights[own], k + 4)
+            found, score = self.nearest(term[own], self.weights[own], len(self.labels))
             other = (found != i) & (score < 0.999)  # copies of the example tell nothing
             near = score[other][:k] ** 2
             votes[i] = (near * self.labels[found[other][:k]]).sum() / (near.sum() + 0.01)
