@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import decontaminate, exact, language, lines, packing, passages, pii, secrets, simhash, toxicity
+from skyfold.llm import bpe, decontaminate, exact, language, lines, packing, passages, pii, secrets, simhash, toxicity
 from skyfold.sources.tables import table_path
 
 
@@ -84,3 +84,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     found = toxicity.toxicity(docs, toxicity.fit(docs, labels.where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def encoded_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, digests of its token ids under the lower-casing word vocabulary and of the text decoded from them."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe.encode_and_decode(read(spark, data_dir, "documents"), file)
+    return found.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
