@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.llm import bpe, decontaminate, exact, language, lines, packing, passages, pii, secrets, simhash, toxicity
+from skyfold.llm import bpe, collocations, decontaminate, exact, language, lines, packing, passages, pii, secrets, simhash, toxicity
 from skyfold.sources.tables import table_path
 
 
@@ -93,3 +93,8 @@ def encoded_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the 2000 phrases whose words belong together most."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
