@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -19,6 +20,8 @@ _STOP = np.zeros(256, bool)
 _STOP[[*b".,;:!?\n\x0b\f\r"]] = True
 _WORD = ~(_STOP | ASCII_SPACE)
 _FILTER_BITS = 27
+#: How many phrases' counts travel in one row.
+_WIDTH = 64
 
 
 class Words:
@@ -108,9 +111,9 @@ def candidates(docs: DataFrame, totals: dict[int, int], known: KeyFilter, sizes:
     """``parts`` (keys of the words) of every phrase that can occur ``least`` times in its language.
 
     ``known`` holds the keys of single words, or of pairs of words, that are frequent: every phrase with
-    another one in it is left out. A phrase that is frequent in all must also be so in a batch's share of
-    the language. So each batch reports the phrases above its share, and how many of each other
-    phrase it may hide; the sum bounds a phrase's count from above.
+    another one in it is left out. Each batch reports its phrases. A batch with more than one word in
+    ``least`` of its language, of which there are fewer than ``least``, keeps phrases that it holds once to
+    itself. It says so, and the sum bounds a phrase's count from above.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((known, totals))
@@ -137,9 +140,8 @@ def candidates(docs: DataFrame, totals: dict[int, int], known: KeyFilter, sizes:
                     rows = part.keys[first[one][:, None] + np.arange(n)]
                     found[n].append((hashes[one], rows, part.row[first[one]] + low, times))
             code, row_code = np.unique(codes, return_inverse=True)
-            of_code = np.array([totals[c] for c in code.tolist()], object)
-            share = np.bincount(row_code, words, len(code)).astype(np.int64)
-            hidden = np.array([max(-(-least * int(s) // t) - 1, 0) if t else 0 for s, t in zip(share, of_code, strict=True)], np.int64)
+            share = np.bincount(row_code, words, len(code)).astype(np.int64).tolist()
+            hidden = np.array([int(least * n > totals[c]) for c, n in zip(code.tolist(), share, strict=True)], np.int64)
             yield pa.record_batch([pa.array(code), pa.nulls(len(code), pa.list_(pa.int64())), pa.array(hidden)], names)
             for parts in found.values():
                 if not parts:
@@ -250,6 +252,7 @@ def count_phrases(docs: DataFrame, phrases: DataFrame, longest: int, per_trie: i
 
 
 def _count(spark: SparkSession, docs: DataFrame, phrases: np.ndarray) -> DataFrame:
+    """Each task counts all phrases in its texts; Spark sums the counts, many of them in a row."""
     shared = spark.sparkContext.broadcast((PhraseTrie(phrases), phrases))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,14 +261,26 @@ def _count(spark: SparkSession, docs: DataFrame, phrases: np.ndarray) -> DataFra
         for batch in batches:
             for _, words in _parts(batch):
                 trie.count(words, phrases.shape[1], counts)
-        n = counts[trie.ends]
-        sizes = np.count_nonzero(phrases, axis=1)
-        for size in np.unique(sizes[n > 0]).tolist():
-            mine = (sizes == size) & (n > 0)
-            yield pa.record_batch([_lists(phrases[mine, :size]), pa.array(n[mine])], ["parts", "n"])
-
-    found = _texts(docs).mapInArrow(count, "parts array<long>, n long")
-    found = stored(found.groupBy("parts").agg(F.sum("n").alias("n")), "phrase-counts")
+        n = np.zeros(-(-len(phrases) // _WIDTH) * _WIDTH, np.int64)
+        n[: len(phrases)] = counts[trie.ends]
+        rows = n.reshape(-1, _WIDTH)
+        filled = np.flatnonzero(rows.any(1))
+        yield pa.record_batch([filled, *rows[filled].T], ["row", *columns])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = shared.value[1]
+        for batch in batches:
+            n = np.stack([batch.column(c).to_numpy() for c in columns], 1).ravel()
+            number = (batch.column("row").to_numpy()[:, None] * _WIDTH + np.arange(_WIDTH)).ravel()[n > 0]
+            found, n = phrases[number], n[n > 0]
+            sizes = np.count_nonzero(found, axis=1)
+            for size in np.unique(sizes).tolist():
+                yield pa.record_batch([_lists(found[sizes == size, :size]), pa.array(n[sizes == size])], ["parts", "n"])
+
+    columns = [f"n{i}" for i in range(_WIDTH)]
+    found = _texts(docs).mapInArrow(count, ", ".join(f"{c} long" for c in ["row", *columns]))
+    found = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in columns])
+    found = stored(found.mapInArrow(spell, "parts array<long>, n long"), "phrase-counts")
     shared.unpersist()
     return found
 
@@ -329,8 +344,9 @@ def _ranked(words: DataFrame, totals: DataFrame, phrases: DataFrame, inside: int
 
     found = kept.select("lang", "phrase", "a", "lowest.l", "lowest.r", F.col("total").alias("n"), "lowest.score")
     order = [F.desc("score"), F.desc("a"), "phrase"]
-    # A language's best phrases are among the best of each share of its phrases.
-    share = F.pmod(F.xxhash64("phrase"), F.lit(int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    found = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))).where(F.col("rank") <= top)
-    found = found.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
+    # A language's best phrases are among the best of any share of them, so few reach one task.
+    shares = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for n in (shares, math.isqrt(shares), 1):
+        window = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(n))).orderBy(*order)
+        found = found.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= top)
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
