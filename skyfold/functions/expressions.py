@@ -101,7 +101,9 @@ def offset_seconds(utc_offset: str | Column = "utc_offset") -> Column:
     NULL when the text is NULL, not a number, or so large that no timestamp could hold the result.
     """
     hours = col_(utc_offset).try_cast("double")
-    ok = hours.isNotNull() & ~F.isnan(hours) & (F.abs(hours) < F.lit(1e9))
+    # A cast also reads Java literals such as 5.5d or 0x1p3.
+    plain = ~col_(utc_offset).rlike("([0-9.][dDfF]|[xX].*)\\s*$")
+    ok = plain & hours.isNotNull() & ~F.isnan(hours) & (F.abs(hours) < F.lit(1e9))
     return F.when(ok, F.round(hours * F.lit(3600.0)).cast("bigint"))
 
 

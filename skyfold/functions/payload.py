@@ -16,6 +16,8 @@ when the member is present but cannot be stored in its column. A bad field does
 
 from __future__ import annotations
 
+import uuid
+
 from dataclasses import dataclass
 
 # A member's kind is the first two letters of its variant type name (VOID for JSON null,
@@ -65,6 +67,10 @@ DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 ROOT = "$[0]"
 
 
+# Ends every list that ``document`` parses. It is drawn anew in each process, so no reply can hold it.
+_MARKER = uuid.uuid4().hex
+
+
 def document(body: str) -> str:
     """A reply's text, parsed as the first item of a list that ends in a marker.
 
@@ -72,12 +78,12 @@ def document(body: str) -> str:
     document either breaks the list or moves the marker, which ``is_whole`` checks. A repeated
     member is valid JSON and its last value counts, which needs DUPLICATE_KEYS.
     """
-    return f"try_parse_json(concat('[', {body}, ',\"end\"]'))"
+    return f"try_parse_json(concat('[', {body}, ',\"{_MARKER}\"]'))"
 
 
 def is_whole(doc: str) -> str:
     """True when all of a reply's text was one valid JSON document."""
-    return f"coalesce(try_variant_get({doc}, '$[1]', 'string') = 'end', false)"
+    return f"coalesce(try_variant_get({doc}, '$[1]', 'string') = '{_MARKER}', false)"
 
 
 def member(doc: str, path: str) -> str:

@@ -185,18 +185,19 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     return typed_rows.dropDuplicates(["response_id"])
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Each distinct reply with its outcome: success, api_error or http_failure."""
+    kept = ["response_id", "load_id", "location_id", "http_status", *["body"] * with_body]
     doc = _with_document(responses, "response_id", "load_id", "location_id", "http_status")
     described = doc.selectExpr(
-        "response_id", "load_id", "location_id", "http_status",
+        *kept,
         f"NOT {P.is_whole('__doc')} AS __no_doc",
         f"{P.body_is_object('__doc', 'body')} AS __k_doc",
         f"{P.kind(P.member('__doc', P.ROOT + '.success'))} AS __k_success",
         f"{P.text_of(P.member('__doc', P.ROOT + '.success'))} AS __t_success",
     )
     out = described.selectExpr(
-        "response_id", "load_id", "location_id", "http_status",
+        *kept,
         f"{outcome_sql('__k_doc', '__k_success', '__t_success', '__no_doc')} AS outcome",
     )
     return out.dropDuplicates(["response_id"])
@@ -225,13 +226,11 @@ def apply_fallback(responses: DataFrame, fallback: str | None = None) -> DataFra
 
     Off by default: without ``fallback`` no body changes and ``is_fallback`` is false.
     """
-    classified = classify_responses(responses).select("response_id", "outcome")
-    bodies = responses.select("response_id", "body").dropDuplicates(["response_id"])
-    joined = bodies.join(classified, "response_id")
+    classified = classify_responses(responses, with_body=True)
     failed = F.col("outcome").isin(schemas.API_ERROR, schemas.HTTP_FAILURE)
     if fallback is None:
-        return joined.select("response_id", F.lit(False).alias("is_fallback"), "body")
-    return joined.select(
+        return classified.select("response_id", F.lit(False).alias("is_fallback"), "body")
+    return classified.select(
         "response_id",
         failed.alias("is_fallback"),
         F.when(failed, F.lit(fallback)).otherwise(F.col("body")).alias("body"),

@@ -148,3 +148,8 @@ def test_loaded_and_rejected_partition_the_input(spark):
     distinct = resp.select("response_id").distinct()
     assert loaded.count() + rejected.count() == distinct.count()
     assert loaded.intersect(rejected).count() == 0
+
+
+@pytest.mark.parametrize("rest", [',"end"', ',"end"] trailing text', "] trailing text", ",1", "{}"])
+def test_text_after_a_document_is_not_json(spark, rest):
+    assert I.classify_responses(_replies(spark, ['{"a":1}' + rest])).first().outcome == "http_failure"
