@@ -43,6 +43,14 @@ def raw_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
     return reader.parquet(source).select(*schemas.RAW_COLUMNS)
 
 
+def each_once(stream: DataFrame) -> DataFrame:
+    """The stream without observations read before, so that a file may be delivered again under any name.
+
+    The state keeps one id per observation.
+    """
+    return stream.dropDuplicates(["id"])
+
+
 def _start(
     df: DataFrame,
     name: str,
@@ -181,7 +189,8 @@ def start_daily_summary(
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.upsert(_daily_rows(batch), table, ["city", "weather_date"], batch_id)
 
-    updates = daily_summary_updates(raw_stream(spark, source, max_files_per_trigger), watermark)
+    rows = raw_stream(spark, source, max_files_per_trigger).select("id", "city", "inserted_at", "temperature", "humidity", "precip")
+    updates = daily_summary_updates(each_once(rows), watermark)
     return _start(updates, "daily_summary", root, sink, "update", trigger)
 
 
@@ -263,7 +272,9 @@ def start_air_quality(
         daily = spark.read.schema(AIR_DAILY_SCHEMA).parquet(storage.latest_version(spark, daily_table))
         sinks.replace(air_quality_from_daily(daily), served, batch_id)
 
-    updates = air_daily_updates(raw_stream(spark, source, max_files_per_trigger))
+    rows = raw_stream(spark, source, max_files_per_trigger).where(X.any_not_null(schemas.POLLUTANTS))
+    rows = rows.select("id", "city", "inserted_at", "us_epa_index", *schemas.POLLUTANTS)
+    updates = air_daily_updates(each_once(rows))
     return _start(updates, "air_quality", root, sink, "update", trigger)
 
 
@@ -412,7 +423,7 @@ def start_weather_trends(
         merged = fresh.unionByName(touched).groupBy("city", "day_k").agg(F.max("k").alias("k"))
         sinks.upsert(merged, day_keys_dir, ["city", "day_k"], batch_id)
 
-    stream = raw_stream(spark, source, max_files_per_trigger).select(*TREND_INPUT)
+    stream = each_once(raw_stream(spark, source, max_files_per_trigger).select(*TREND_INPUT))
     return _start(stream, "weather_trends", root, sink, "append", trigger)
 
 
@@ -516,7 +527,7 @@ def start_pollution_episodes(
         recomputed = sessionize(rows, gap_hours).select(*EPISODE_SCHEMA.fieldNames())
         sinks.replace(kept.unionByName(recomputed), served, batch_id)
 
-    stream = unhealthy_readings(raw_stream(spark, source, max_files_per_trigger))
+    stream = each_once(unhealthy_readings(raw_stream(spark, source, max_files_per_trigger)))
     return _start(stream, "pollution_episodes", root, sink, "append", trigger)
 
 
@@ -559,7 +570,7 @@ def start_deduplicate_observations(
 
     q1 = _start(firsts, "dedup_keyed", root, sink, "update", trigger)
     passthrough = (
-        raw.where(~keyed).writeStream.format("parquet").outputMode("append")
+        each_once(raw.where(~keyed)).writeStream.format("parquet").outputMode("append")
         .option("path", f"{root}/dedup_unkeyed")
         .option("checkpointLocation", f"{root}/_checkpoints/dedup_unkeyed")
         .trigger(**(trigger or {"availableNow": True}))
@@ -603,8 +614,8 @@ def start_hourly_counts(
     Append mode: an hour is written once, when the watermark passes its end, and its state
     is then discarded, so state stays bounded however long the stream runs.
     """
-    raw = raw_stream(spark, source, max_files_per_trigger)
-    timed = raw.withColumn("__event", F.col("inserted_at").cast("timestamp")).withWatermark("__event", watermark)
+    raw = raw_stream(spark, source, max_files_per_trigger).select("id", "city", F.col("inserted_at").cast("timestamp").alias("__event"))
+    timed = raw.withWatermark("__event", watermark).dropDuplicatesWithinWatermark(["id"])
     counts = timed.groupBy("city", F.window("__event", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n_observations")
     )

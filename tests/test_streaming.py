@@ -68,7 +68,7 @@ def _run(start, spark, source, root, **kw):
 
 def _drain_with_restart_and_replay(spark, files, start):
     """Deliver file 0, drain; deliver 1 and 2, restart from the checkpoint and drain;
-    re-deliver file 0 under its name and drain again."""
+    re-deliver file 0 under its name and file 1 under another, and drain again."""
     base = tempfile.mkdtemp(prefix="skyfold-stream-")
     source, root = os.path.join(base, "in"), os.path.join(base, "out")
     _deliver(files, source, [0])
@@ -76,6 +76,7 @@ def _drain_with_restart_and_replay(spark, files, start):
     _deliver(files, source, [1, 2])
     _run(start, spark, source, root)
     _deliver(files, source, [0])
+    shutil.copy(files[1], os.path.join(source, "part-1-again.parquet"))
     _run(start, spark, source, root)
     return root
 
