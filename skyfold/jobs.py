@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyfold.plans import analytics as A
 from skyfold.plans import dashboard as D
 from skyfold.plans import ingest as I
+from skyfold.plans import lineage as LN
 from skyfold.plans import locations as L
 from skyfold.plans import marts as M
 from skyfold.plans import models as MD
@@ -90,6 +91,10 @@ def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.duplicate_locations(tables.locations_table(spark, data_dir))
 
 
+def monthly_quota_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.monthly_quota_use(tables.responses_table(spark, data_dir))
+
+
 def _load_time(responses: DataFrame) -> dt.datetime:
     """A load time for a batch of replies: the latest request time among them."""
     return responses.agg(F.max("requested_at")).first()[0] or dt.datetime(1970, 1, 1)
@@ -110,6 +115,17 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.load_and_refresh(store, responses, _load_time(responses))
 
 
+def trace_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled run over the replies, then the raw row and reply behind each place's mart rows."""
+    history = _raw(spark, data_dir)
+    store = I.RawStore(spark, new_run_dir(spark, "lineage"), history=history)
+    responses = tables.responses_table(spark, data_dir)
+    newest = history.agg(F.max("inserted_at")).first()[0]
+    load_time = max(_load_time(responses), newest or dt.datetime.min) + dt.timedelta(minutes=5)
+    load, _ = PL.refresh(store, responses, load_time)
+    return LN.trace_mart_rows(store, load, responses)
+
+
 # ---------------------------------------------------------------- staging and marts
 
 def stage_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +152,11 @@ def air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replaced(spark, PL.PUBLISHED["air_quality"], M.air_quality(_staged(spark, data_dir)))
 
 
+def nearest_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return M.nearest_air_quality(M.current_weather(staged), M.air_quality(staged))
+
+
 def pollutant_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pollutant_readings_view(_staged(spark, data_dir))
 

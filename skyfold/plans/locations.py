@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfold import schemas
 from skyfold.functions.text import folded_name
+from skyfold.operators.ranks import nth_time
 
 
 def poll_plan(locations: DataFrame) -> DataFrame:
@@ -50,6 +51,22 @@ def location_fetch_health(locations: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+def monthly_quota_use(responses: DataFrame, quota: int = 1000) -> DataFrame:
+    """Provider requests per calendar month, and when the month's quota was used up.
+
+    Every request counts once, whatever came back and however often its reply was landed.
+    ``used_up_at`` is the time of the request that used up the quota, NULL if none did.
+    """
+    requests = responses.groupBy("response_id").agg(F.min("requested_at").alias("requested_at"))
+    requests = requests.select("requested_at", F.trunc("requested_at", "month").alias("month")).where("month is not null")
+    counts = requests.groupBy("month").agg(F.count(F.lit(1)).alias("n_requests"))
+    used_up = nth_time(requests, "month", "requested_at", quota)
+    return counts.join(used_up, "month", "left").select(
+        "month", "n_requests", F.col("nth").alias("used_up_at"),
+        F.greatest(F.col("n_requests") - quota, F.lit(0)).cast("bigint").alias("n_over"),
+    )
+
+
 def location_name_mismatches(locations: DataFrame, parsed: DataFrame) -> DataFrame:
     """Loaded replies whose returned place name differs, as exact text, from the configured one."""
     loaded = parsed.where(F.col("outcome") == schemas.LOADED).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from skyfold import schemas
 from skyfold.functions import expressions as X
 from skyfold.operators.latest import latest_per_key
+from skyfold.operators.nearest import known_position, nearest_places
 from skyfold.operators.sequence import with_previous
 
 CITY = "city"
@@ -301,3 +302,20 @@ FROM raw_weather WHERE {_ANY_POLLUTANT}
 WINDOW day AS (PARTITION BY city, CAST(inserted_at AS DATE))
 QUALIFY row_number() OVER (PARTITION BY city {_NEWEST_FIRST}) = 1
 """
+
+
+# ---------------------------------------------------------------- air quality of the nearest place
+
+def nearest_air_quality(current: DataFrame, air: DataFrame) -> DataFrame:
+    """For each place of ``current`` without a row in ``air``, the reading of the nearest place with one.
+
+    Places are cities by exact text, at their position in ``current``. All but ``city`` is NULL where a
+    place's own position is unknown, or no place that reports air quality has a known one.
+    """
+    reading = ["latest_pm2_5", "latest_us_epa_index", "air_quality_status", "last_measurement_time"]
+    places = current.where(F.col(CITY).isNotNull()).select(CITY, "latitude", "longitude")
+    reporting = air.where(F.col(CITY).isNotNull()).select(F.col(CITY).alias("nearest"), *reading)
+    asked = places.join(reporting, F.col(CITY) == F.col("nearest"), "left_anti")
+    names = places.join(reporting, F.col(CITY) == F.col("nearest"), "left_semi").withColumnRenamed(CITY, "name")
+    found = nearest_places(asked.where(known_position()), names.where(known_position())).join(reporting, "nearest")
+    return asked.select(CITY).join(found, CITY, "left").select(CITY, F.col("nearest").alias("nearest_city"), "distance_km", *reading)

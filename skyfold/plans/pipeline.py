@@ -63,17 +63,21 @@ def describe_marts(spark: SparkSession) -> DataFrame:
     return described
 
 
+def refresh(store: RawStore, responses: DataFrame, load_time: dt.datetime) -> tuple[str | None, dict[str, DataFrame]]:
+    """Run ingest, then rebuild and publish the marts; the load's key and the marts as written."""
+    key, _ = ingest_responses(store, responses, load_time)
+    return key, publish_marts(store.marts, build_marts(store.raw()))
+
+
 def load_and_refresh(store: RawStore, responses: DataFrame, load_time: dt.datetime) -> DataFrame:
-    """Run ingest, then rebuild and publish the marts; one row per table with its row count.
+    """Refresh the marts with new replies; one row per table with its row count.
 
     ``rejects`` counts this run's rejected replies. Counts are read back from what was
     written, so they describe the published tables rather than a recomputation.
     """
-    key, _ = ingest_responses(store, responses, load_time)
-    raw = store.raw()
-    published = publish_marts(store.marts, build_marts(raw))
+    key, published = refresh(store, responses, load_time)
     spark = store.spark
     rejects = 0 if key is None else spark.read.parquet(storage.load_folder(store.rejects_dir, key)).count()
-    counts = [("raw_weather", raw.count()), ("rejects", rejects)]
+    counts = [("raw_weather", store.raw().count()), ("rejects", rejects)]
     counts += [(name, mart.count()) for name, mart in published.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
