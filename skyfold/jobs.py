@@ -23,6 +23,7 @@ from skyfold.plans import marts as M
 from skyfold.plans import models as MD
 from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
+from skyfold.plans import summaries as S
 from skyfold.session import new_run_dir
 from skyfold.sources import tables
 from skyfold.sources.named import NamedTables
@@ -91,6 +92,10 @@ def duplicate_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.duplicate_locations(tables.locations_table(spark, data_dir))
 
 
+def misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.misspelt_locations(tables.locations_table(spark, data_dir))
+
+
 def monthly_quota_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.monthly_quota_use(tables.responses_table(spark, data_dir))
 
@@ -285,6 +290,18 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pollution_episodes(_staged(spark, data_dir))
 
 
+def concurrent_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = _staged(spark, data_dir)
+    return A.concurrent_episodes(A.pollution_episodes(staged), M.current_weather(staged))
+
+
+def range_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 and reporting cities over the last 7, 30 and 90 days of every date, from stored summaries."""
+    folder = new_run_dir(spark, "day_summaries")
+    S.add_summaries(_raw(spark, data_dir), folder, "0")
+    return S.range_statistics(S.read_summaries(spark, folder))
+
+
 def approx_distinct_cities_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_distinct_cities_per_day(_raw(spark, data_dir))
 

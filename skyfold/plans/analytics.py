@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyfold.functions import expressions as X
+from skyfold.operators.overlap import busiest_time
 from skyfold.operators.sequence import with_nearest_present, with_nearest_present_around, with_previous
 from skyfold.session import shared_dir
 
@@ -109,6 +110,17 @@ FROM g WHERE bad GROUP BY city, grp
 """
 
 
+def concurrent_episodes(episodes: DataFrame, current: DataFrame) -> DataFrame:
+    """Per country, the most places that had a pollution episode at the same time, and when.
+
+    A place's country is that of its row in ``current``; NULL is a country of its own.
+    """
+    places = current.where("city is not null").select("city", "country")
+    spans = episodes.select("city", F.col("episode_start").alias("start"), F.col("episode_end").alias("end")).join(places, "city")
+    found = busiest_time(spans, "country", "city")
+    return found.select("country", F.col("most").alias("max_places"), "peak_start", "peak_end")
+
+
 # ---------------------------------------------------------------- approximate summaries
 
 def approx_distinct_cities_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyfold import schemas
 from skyfold.functions.text import folded_name
 from skyfold.operators.ranks import nth_time
+from skyfold.operators.similar import similar_texts
 
 
 def poll_plan(locations: DataFrame) -> DataFrame:
@@ -28,6 +29,17 @@ def duplicate_locations(locations: DataFrame) -> DataFrame:
     )
 
 
+def misspelt_locations(locations: DataFrame) -> DataFrame:
+    """Pairs of city queries that one or two letters set apart, after case/space/Unicode folding."""
+    cities = locations.where(F.col("query_type") == "City").select("location_id", folded_name("query").alias("text"))
+    ids = cities.groupBy("text").agg(F.array_sort(F.collect_list("location_id")).alias("ids"))
+    pairs = similar_texts(ids.select("text"))
+    for side in "ab":
+        pairs = pairs.join(ids.select(F.col("text").alias(side), F.col("ids").alias(f"location_ids_{side}")), side)
+    return pairs.select(
+        F.col("a").alias("query_a"), F.col("b").alias("query_b"), "distance", "location_ids_a", "location_ids_b")
+
+
 def response_outcome_counts(parsed: DataFrame) -> DataFrame:
     """Replies per polling run and final outcome (loaded, api_error, http_failure, invalid_payload)."""
     return parsed.groupBy("load_id", "outcome").agg(F.count(F.lit(1)).alias("n_responses"))
