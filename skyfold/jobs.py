@@ -29,6 +29,7 @@ from skyfold.sources import tables
 from skyfold.sources.named import NamedTables
 from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
+from skyfold.streaming import silence as SI
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,6 +397,12 @@ def stream_hourly_counts_watermarked(spark: SparkSession, data_dir: str) -> Data
     return SO.read_hourly_counts(spark, root)
 
 
+def stream_feed_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "stream_feed_alarm")
+    _drain(SI.start_feed_watch(spark, _files(data_dir, "raw_weather"), root))
+    return SI.read_feed_alarms(spark, root)
+
+
 def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream_pollution_episodes")
     _drain(SO.start_pollution_episodes(spark, _files(data_dir, "raw_weather"), root))
