@@ -6,12 +6,14 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.llm.spans import apart
 from skyfold.llm.text import bounded_batches, sample_texts
 
 KINDS = ("email", "ip", "card", "phone")
@@ -81,7 +83,7 @@ def find_tokens(texts: list[str], size: int = 1 << 14) -> Tokens:
         for m in _TOKEN.finditer(text) if _ANY.search(text) else ():
             token, start, end = m[0], m.start(), m.end()
             core = token.strip(".,;:!?()[]{}<>\"'*#$%&|") or token
-            shape = _shape(core[:60])
+            shape = _shape(core)
             before = text[max(0, start - 16) : start].split()[-1:]
             after = text[end : end + 16].split()[:1]
             digits = sum("0" <= c <= "9" for c in core)
@@ -137,8 +139,12 @@ class SkipChainCRF:
             pairs.append(np.clip(np.log(both / (both.sum(1, keepdims=True) * both.sum(0))), -3, 3))
         return cls(weights, pairs)
 
-    def marginals(self, tokens: Tokens, rounds: int = 10) -> np.ndarray:
-        """Each token's label probabilities after loopy message passing over all its edges."""
+    def marginals(self, tokens: Tokens) -> np.ndarray:
+        """Each token's label probabilities after loopy message passing over all its edges.
+
+        Messages pass until none changes any more, however far evidence has to travel. After the first
+        hundred rounds, steps get smaller and smaller, so that messages that swing settle too.
+        """
         own = self.weights[tokens.features].sum(1)
         source = np.concatenate([e[:, k] for e in tokens.edges for k in (0, 1)])
         target = np.concatenate([e[:, 1 - k] for e in tokens.edges for k in (0, 1)])
@@ -146,10 +152,15 @@ class SkipChainCRF:
         sizes = [len(e) for e in tokens.edges]
         back = np.concatenate([np.arange(n) + offset for n, offset in ((sizes[0], sizes[0]), (sizes[0], 0), (sizes[1], 2 * sizes[0] + sizes[1]), (sizes[1], 2 * sizes[0]))])
         message = np.zeros((len(source), own.shape[1]))
-        belief = own.copy()
-        for _ in range(rounds):
+        belief, change = own.copy(), np.inf
+        for n in count():
+            if change < 1e-3:
+                break
+            step = 0.5 * 0.97 ** max(0, n - 100)
             sent = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + pair, axis=1)
-            message = 0.5 * message + 0.5 * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True))
+            moved = step * (sent - np.logaddexp.reduce(sent, axis=1, keepdims=True) - message)
+            change = np.abs(moved).max(initial=0)
+            message += moved
             belief = own.copy()
             np.add.at(belief, target, message)
         return _softmax(belief)
@@ -202,7 +213,7 @@ def personal_data(docs: DataFrame, model: SkipChainCRF) -> DataFrame:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             base = [find_patterns(t) for t in texts]
             more = shared.value.find(texts)
-            spans = [sorted(b + [s for s in m if all(s[2] <= o[1] or s[1] >= o[2] for o in b)]) for b, m in zip(base, more, strict=True)]
+            spans = [sorted(b + apart(m, b, 1)) for b, m in zip(base, more, strict=True)]
             counts = {f"n_{kind}": pa.array([sum(s[0] == k for s in b) for b in base], pa.int64()) for k, kind in enumerate(KINDS)}
             yield pa.record_batch({"doc_id": batch.column("doc_id")} | counts | {
                 "base": pa.array(map(format_spans, base), pa.string()), "spans": pa.array(map(format_spans, spans), pa.string())})

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyfold.llm.spans import apart
 from skyfold.llm.text import bounded_batches, sample_texts
 
 KINDS = ("assign", "access", "hex", "model")
@@ -22,7 +23,7 @@ _CANDIDATE = re.compile("(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}+")
 # Whether any pattern has a match, for Spark.
 _MATCH = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{12}"""
           "|AKIA[A-Z0-9]{14}|[0-9a-f]{16}")
-_BEFORE, _WIDTH = 24, 80  # characters of context before a candidate, and in all
+_BEFORE, _AFTER, _WIDTH = 24, 16, 80  # characters of context before and after a candidate, and in a window
 _FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base string, spans string"
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -42,14 +43,22 @@ def find_patterns(text: str) -> list[Span]:
 def find_candidates(text: str, base: list[Span]) -> list[Span]:
     """The pattern matches, and all other tokens of 12 or more characters."""
     more = [(m.start(), 3, m.end()) for m in _CANDIDATE.finditer(text)]
-    return base + [c for c in more if all(c[2] <= b[0] or c[0] >= b[2] for b in base)]
+    return base + apart(more, base, 0)
 
 
-def _characters(text: str, start: int) -> np.ndarray:
-    """A candidate with its surroundings as character numbers: 0 outside the text, 1 not ASCII."""
-    part = text[max(0, start - _BEFORE) : start - _BEFORE + _WIDTH].rjust(min(_WIDTH, _BEFORE + len(text) - start), "\0")
-    codes = np.frombuffer(part.ljust(_WIDTH, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes > 127, 1, codes).astype(np.int64)
+def _windows(text: str, start: int, end: int) -> np.ndarray:
+    """A candidate with its surroundings as character numbers: 0 outside the text, 1 not ASCII.
+
+    One window holds a short candidate. A longer one has several, which overlap; the first has what
+    stands before the candidate and the last what follows it.
+    """
+    low = start - _BEFORE
+    last = max(low, end + _AFTER - _WIDTH)
+    high = last + _WIDTH
+    part = "\0" * max(0, -low) + text[max(0, low) : high]
+    codes = np.frombuffer(part.ljust(high - low, "\0").encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.where(codes > 127, 1, codes).astype(np.uint8)
+    return np.lib.stride_tricks.sliding_window_view(codes, _WIDTH)[[*range(0, last - low, _WIDTH // 2), last - low]]
 
 
 @dataclass
@@ -75,6 +84,13 @@ class CharacterNetwork:
         raw = np.concatenate([np.maximum(self._respond(x[i : i + 512])[0], 0) @ self.weights[:-1] for i in range(0, len(x), 512)])
         return 1 / (1 + np.exp(-(self.scale[0] * (raw + self.weights[-1]) + self.scale[1])))
 
+    def judge(self, candidates: list[np.ndarray]) -> np.ndarray:
+        """The probability of each candidate, that of its most suspicious window."""
+        if not candidates:
+            return np.zeros(0)
+        firsts = np.cumsum([0, *map(len, candidates[:-1])])
+        return np.maximum.reduceat(self.score(np.concatenate(candidates)), firsts)
+
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, recall: float = 0.98, filters: int = 12, epochs: int = 12) -> CharacterNetwork:
         """Train on labelled findings; a fifth of each kind is kept for calibration and the threshold.
@@ -132,10 +148,10 @@ def fit(docs: DataFrame, examples: int = 3000) -> CharacterNetwork:
     matched = F.col("text").rlike(_MATCH)
     texts = [t for part in (docs.where(matched), docs.where(~matched)) for t in sample_texts(part, "[A-Za-z0-9+/_.=-]{12}", examples // 2)]
     for text in texts:
-        for start, kind, _ in find_candidates(text, find_patterns(text)):
-            x.append(_characters(text, start))
-            y.append(kind < 3)
-    return CharacterNetwork.fit(np.array(x, np.int64).reshape(-1, _WIDTH), np.array(y, float))
+        for start, kind, end in find_candidates(text, find_patterns(text)):
+            x.append(_windows(text, start, end))
+            y += [kind < 3] * len(x[-1])
+    return CharacterNetwork.fit(np.concatenate([np.zeros((0, _WIDTH), np.uint8), *x]), np.array(y, float))
 
 
 def secrets(docs: DataFrame, model: CharacterNetwork) -> DataFrame:
@@ -143,7 +159,7 @@ def secrets(docs: DataFrame, model: CharacterNetwork) -> DataFrame:
 
     Returns ``doc_id``, the number of matches of each pattern, ``base`` (those matches) and ``spans``
     (with the network's, of kind ``model``), both as ``kind:start:end`` in code points, by start. The
-    network judges every candidate with its surroundings. It adds those above its threshold and
+    network judges every candidate with its surroundings, whatever its length. It adds those above its threshold and
     never takes a pattern match away. A null text is empty. Other columns are ignored.
     """
     bounded_batches(docs.sparkSession)
@@ -158,8 +174,8 @@ def secrets(docs: DataFrame, model: CharacterNetwork) -> DataFrame:
                 spans.append(list(base[-1]))
                 for c in find_candidates(text, base[-1])[len(base[-1]) :]:
                     places.append((i, c))
-                    x.append(_characters(text, c[0]))
-            for (i, c), chance in zip(places, shared.value.score(np.array(x, np.int64).reshape(-1, _WIDTH)), strict=True):
+                    x.append(_windows(text, c[0], c[2]))
+            for (i, c), chance in zip(places, shared.value.judge(x), strict=True):
                 if chance >= shared.value.threshold:
                     spans[i].append(c)
             counts = {f"n_{kind}": pa.array([sum(s[1] == k for s in b) for b in base], pa.int64()) for k, kind in enumerate(KINDS[:3])}
