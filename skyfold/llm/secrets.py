@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.spans import apart
-from skyfold.llm.text import bounded_batches, sample_texts
+from skyfold.llm.text import bounded_batches
 
 KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -141,13 +141,18 @@ def format_spans(spans: list[Span]) -> str:
 def fit(docs: DataFrame, examples: int = 3000) -> CharacterNetwork:
     """Learn from the candidates of at most ``examples`` documents, half of them with a pattern match.
 
-    Both halves are drawn by themselves, so that rare secrets are learned too.
+    Both halves are drawn by themselves, so that rare secrets are learned too: documents are dealt to
+    slots by the hash of their id, and one of each slot may be taken. So the patterns read the texts once.
     The labelled findings are the patterns' matches; the other candidates are taken as harmless.
     """
+    usable = docs.where(F.col("text").rlike("[A-Za-z0-9+/_.=-]{12}") & F.col("doc_id").isNotNull())
+    usable = usable.select("doc_id", F.col("text").rlike(_MATCH).alias("matched"), F.xxhash64("doc_id").alias("hash"))
+    slots = usable.groupBy("matched", F.pmod("hash", F.lit(5 * examples)).alias("slot")).agg(F.min(F.struct("hash", "doc_id")).alias("first"))
+    rank = F.row_number().over(Window.partitionBy("matched").orderBy("first"))
+    slots = slots.withColumn("rank", rank).where(F.col("rank") <= examples // 2).select("first.doc_id")
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(slots.distinct()), "doc_id")
     x, y = [], []
-    matched = F.col("text").rlike(_MATCH)
-    texts = [t for part in (docs.where(matched), docs.where(~matched)) for t in sample_texts(part, "[A-Za-z0-9+/_.=-]{12}", examples // 2)]
-    for text in texts:
+    for _, text in texts.groupBy("doc_id").agg(F.min("text").alias("text")).orderBy("doc_id").collect():
         for start, kind, end in find_candidates(text, find_patterns(text)):
             x.append(_windows(text, start, end))
             y += [kind < 3] * len(x[-1])
