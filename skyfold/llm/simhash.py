@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,31 +52,62 @@ def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(prints, f"doc_id {kind}, fingerprint long")
 
 
-def links(prints: DataFrame, segments: int = 2) -> DataFrame:
-    """Links ``a``, ``b`` that connect all fingerprints differing in at most two bits.
+def _balls(bits: int, segments: int) -> list[tuple[int, int, int]]:
+    """First bit, width and search radius of each segment that has to be searched.
 
-    A fingerprint is cut into segments. Within each segment the Hamming ball of radius one is
-    enumerated while the other segments stay as they are, and the fingerprint is filed in the table
-    under each such value and its own. Fingerprints two bits apart meet at a value halfway. An
-    entry's members each differ from its value in one bit, so 64 bits hold them all however many
-    near copies a text has: hot groups are merged before the shuffle, and no lookup produces all
-    pairs. Each member's complete distance to the entry's smallest member is verified.
+    Of two fingerprints that differ in ``bits`` = ``segments`` * q + a bits or fewer, one of the first
+    a + 1 segments differs in q bits at most, or one of the others in q - 1 at most.
     """
-    width = -(-64 // segments)
-    table = None
-    for low in range(0, 64, width):
-        bits = F.explode(F.sequence(F.lit(low), F.lit(min(64, low + width) - 1))).alias("bit")
-        ball = prints.select("fingerprint", bits).select(
-            F.expr("fingerprint ^ shiftleft(1L, bit)").alias("entry"), F.expr("shiftleft(1L, bit)").alias("flipped"))
-        table = ball if table is None else table.union(ball)
-    table = table.union(prints.select(F.col("fingerprint").alias("entry"), F.lit(0).cast("long").alias("flipped")))
-    entries = table.groupBy("entry").agg(
-        F.bit_or("flipped").alias("flipped"), F.bool_or(F.col("flipped") == 0).alias("own")
-    ).where(F.bit_count("flipped") + F.col("own").cast("int") > 1)
+    q, a = divmod(bits, segments)
+    edges = [64 * i // segments for i in range(segments + 1)]
+    radii = [q if i <= a else q - 1 for i in range(segments)]
+    return [(low, high - low, r) for low, high, r in zip(edges, edges[1:], radii, strict=False) if r >= 0]
+
+
+def links(prints: DataFrame, segments: int = 2, crowd: int = 64) -> DataFrame:
+    """Links ``a``, ``b`` that connect all of the distinct fingerprints that differ in at most two bits.
+
+    Each segment has a table from its value to the fingerprints that hold it. A fingerprint looks up the
+    values in the small Hamming ball around its own segment, and its complete distance to each match is
+    verified. Of two values one bit apart only the one without the bit looks up the other.
+
+    A value held by more than ``crowd`` fingerprints, as in large groups of near copies, would give a
+    match for nearly every pair. All who look up such a value are linked by :func:`_crowded_links` instead.
+    So a fingerprint meets at most ``crowd`` others in each lookup, and no link is lost.
+    """
+    tables, lookups = [], []
+    for i, (low, width, radius) in enumerate(_balls(2, segments)):
+        if radius > 1:
+            raise ValueError("two bits need two segments or more")
+        value = F.expr(f"shiftrightunsigned(fingerprint, {low}) & {(1 << width) - 1}L")
+        near = f"transform(filter(sequence(0, {width - 1}), bit -> getbit(value, bit) = 0), bit -> value | shiftleft(1L, bit))"
+        held = prints.select("fingerprint", F.lit(i).alias("segment"), value.alias("value"))
+        tables.append(held)
+        lookups.append(held.withColumn("value", F.explode(F.expr(f"concat(array(value), {near})"))) if radius else held)
+    table, lookup = reduce(DataFrame.union, tables), reduce(DataFrame.union, lookups)
+    key = ["segment", "value"]
+    crowded = stored(table.groupBy(*key).count().where(F.col("count") > crowd).select(*key), "crowded-segments")
+    few = table.join(crowded, key, "left_anti").groupBy(*key).agg(F.collect_list("fingerprint").alias("held"))
+    # Stored, so that Spark can split a value that very many fingerprints look up.
+    matches = lookup.join(stored(few, "segment-tables"), key).select(F.col("fingerprint").alias("a"), F.explode("held").alias("b"))
+    found = matches.where("a <> b and bit_count(a ^ b) <= 2").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = lookup.join(crowded, key, "left_semi").select("fingerprint").distinct()
+    return found.union(_crowded_links(rest)).distinct()
+
+
+def _crowded_links(prints: DataFrame) -> DataFrame:
+    """Links that connect all fingerprints within two bits, in linear work however close they lie.
+
+    Each is filed under itself and under every value one bit away, so two of them meet at a value
+    halfway. At most 65 meet at one value, all within two bits, and each is linked to the smallest.
+    """
+    flipped = F.explode(F.expr("concat(array(0L), transform(sequence(0, 63), bit -> shiftleft(1L, bit)))"))
+    filed = prints.select("fingerprint", flipped.alias("flipped")).select(F.expr("fingerprint ^ flipped").alias("entry"), "flipped")
+    entries = filed.groupBy("entry").agg(F.bit_or("flipped").alias("flipped"), F.bool_or(F.col("flipped") == 0).alias("own"))
     members = F.expr("""concat(if(own, array(entry), array()),
         transform(filter(sequence(0, 63), bit -> getbit(flipped, bit) = 1), bit -> entry ^ shiftleft(1L, bit)))""")
-    matches = entries.select(members.alias("found")).select(F.array_min("found").alias("a"), F.explode("found").alias("b"))
-    return matches.where("a <> b and bit_count(a ^ b) <= 2").distinct()
+    met = entries.where(F.bit_count("flipped") + F.col("own").cast("int") > 1).select(members.alias("found"))
+    return met.select(F.array_min("found").alias("a"), F.explode("found").alias("b")).where("a <> b")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
