@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyfold.plans import analytics as A
 from skyfold.plans import dashboard as D
+from skyfold.plans import history as H
 from skyfold.plans import ingest as I
 from skyfold.plans import lineage as LN
 from skyfold.plans import locations as L
@@ -25,7 +26,7 @@ from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.plans import summaries as S
 from skyfold.session import new_run_dir
-from skyfold.sources import tables
+from skyfold.sources import storage, tables
 from skyfold.sources.named import NamedTables
 from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
@@ -97,6 +98,10 @@ def misspelt_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.misspelt_locations(tables.locations_table(spark, data_dir))
 
 
+def place_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.place_register(tables.locations_table(spark, data_dir), _parsed(spark, data_dir), _raw(spark, data_dir))
+
+
 def monthly_quota_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.monthly_quota_use(tables.responses_table(spark, data_dir))
 
@@ -182,9 +187,15 @@ def daily_pollutant_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved chart over the marts, as one plan; Spark reuses identical mart shuffles."""
+    """Every saved chart over the marts. Each mart is built once, with the columns its charts need."""
     charts = [row.asDict(recursive=True) for row in tables.chart_specs_table(spark, data_dir).collect()]
-    return D.dashboard_metrics(charts, D.mart_datasets(_staged(spark, data_dir)))
+    marts, folder = D.mart_datasets(_staged(spark, data_dir)), new_run_dir(spark, "dashboard")
+    used = D.chart_columns(charts).items()
+    return D.dashboard_metrics(charts, {name: storage.materialize(marts[name].select(*columns), f"{folder}/{name}") for name, columns in used})
+
+
+def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.dashboard_history(_staged(spark, data_dir))
 
 
 def kpi_total_humidity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,8 +82,8 @@ def dashboard_metrics(charts: Sequence[Mapping], datasets: Mapping[str, DataFram
     """Evaluate every chart definition against its mart; one plan for the whole dashboard.
 
     ``charts`` is the dashboard's configuration (tens of rows, read on the driver to build
-    the plan); each chart becomes a distributed aggregate and all are unioned. Marts used by
-    several charts are identical sub-plans, which Spark computes once and reuses.
+    the plan); each chart becomes a distributed aggregate and all are unioned. Pass marts
+    that are stored, as each chart reads its own.
     """
     parts = []
     for chart in charts:
@@ -105,6 +105,15 @@ def dashboard_metrics(charts: Sequence[Mapping], datasets: Mapping[str, DataFram
     return out
 
 
+def chart_columns(charts: Sequence[Mapping]) -> dict[str, list[str]]:
+    """For each mart that a chart uses, the columns that its charts need."""
+    used: dict[str, dict[str, None]] = {}
+    for chart in charts:
+        names = [chart["metric_column"], *(chart["group_by"] or []), *(f["column"] for f in chart["filters"] or [])]
+        used.setdefault(chart["dataset"], {}).update(dict.fromkeys(names))
+    return {dataset: list(names) for dataset, names in used.items()}
+
+
 def mart_datasets(staged: DataFrame) -> dict[str, DataFrame]:
     """The four marts by dataset name."""
     return {

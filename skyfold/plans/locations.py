@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from skyfold import schemas
 from skyfold.functions.text import folded_name
+from skyfold.operators.components import connected_components
 from skyfold.operators.ranks import nth_time
 from skyfold.operators.similar import similar_texts
+from skyfold.session import new_run_dir
+from skyfold.sources import storage
 
 
 def poll_plan(locations: DataFrame) -> DataFrame:
@@ -40,6 +43,35 @@ def misspelt_locations(locations: DataFrame) -> DataFrame:
         F.col("a").alias("query_a"), F.col("b").alias("query_b"), "distance", "location_ids_a", "location_ids_b")
 
 
+def place_register(locations: DataFrame, parsed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each configured location with the place it belongs to, and that place's loaded history.
+
+    Locations are one place if their replies share a name (city after case/space/Unicode folding, with its exact
+    country) or if their folded queries are equal, also through other locations. ``place_id`` is the place's smallest
+    ``location_id``. A raw row counts for the place that has its name. Names are folded once per distinct
+    spelling, and each is linked to the smallest location that has it, so a common name makes no pairs.
+    """
+    complete = F.col("city").isNotNull() & F.col("country").isNotNull()
+    replied = parsed.where((F.col("outcome") == schemas.LOADED) & complete).select("location_id", "city", "country").distinct()
+    replied = replied.join(locations.select("location_id"), "location_id", "left_semi")
+    named = replied.select("location_id", F.lit("city").alias("kind"), folded_name("city").alias("name"), "country")
+    asked = locations.select("location_id", F.lit("query").alias("kind"), folded_name("query").alias("name"), F.lit("").alias("country"))
+    key = ["kind", "name", "country"]
+    held = storage.materialize(named.union(asked).distinct(), new_run_dir(locations.sparkSession, "place_names"))
+    first = held.groupBy(*key).agg(F.min("location_id").alias("first_id"))
+    groups = connected_components(held.join(first, key).select("location_id", "first_id"))
+    places = locations.select("location_id").join(groups, F.col("location_id") == F.col("node"), "left")
+    places = places.select("location_id", F.coalesce("component", "location_id").alias("place_id"))
+    sizes = places.groupBy("place_id").agg(F.countDistinct("location_id").alias("n_locations"))
+
+    spellings = raw.where(complete).groupBy("city", "country").agg(F.count(F.lit(1)).alias("n"), F.max("inserted_at").alias("last"))
+    history = spellings.select(folded_name("city").alias("name"), "country", "n", "last")
+    owners = first.where("kind = 'city'").join(places, F.col("first_id") == F.col("location_id")).select("name", "country", "place_id")
+    history = history.join(owners, ["name", "country"]).groupBy("place_id").agg(F.sum("n").alias("n"), F.max("last").alias("last_loaded_at"))
+    return places.join(sizes, "place_id").join(history, "place_id", "left").select(
+        "location_id", "place_id", "n_locations", F.coalesce("n", F.lit(0)).cast("long").alias("n_observations"), "last_loaded_at")
+
+
 def response_outcome_counts(parsed: DataFrame) -> DataFrame:
     """Replies per polling run and final outcome (loaded, api_error, http_failure, invalid_payload)."""
     return parsed.groupBy("load_id", "outcome").agg(F.count(F.lit(1)).alias("n_responses"))
