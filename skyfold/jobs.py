@@ -26,7 +26,7 @@ from skyfold.plans import pipeline as PL
 from skyfold.plans import quality as Q
 from skyfold.plans import summaries as S
 from skyfold.session import new_run_dir
-from skyfold.sources import storage, tables
+from skyfold.sources import tables
 from skyfold.sources.named import NamedTables
 from skyfold.streaming import observations as SO
 from skyfold.streaming import replies as SR
@@ -187,11 +187,9 @@ def daily_pollutant_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dashboard
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved chart over the marts. Each mart is built once, with the columns its charts need."""
+    """Every saved chart over the marts, each of which is built once."""
     charts = [row.asDict(recursive=True) for row in tables.chart_specs_table(spark, data_dir).collect()]
-    marts, folder = D.mart_datasets(_staged(spark, data_dir)), new_run_dir(spark, "dashboard")
-    used = D.chart_columns(charts).items()
-    return D.dashboard_metrics(charts, {name: storage.materialize(marts[name].select(*columns), f"{folder}/{name}") for name, columns in used})
+    return D.dashboard_metrics(charts, D.mart_datasets(_staged(spark, data_dir)))
 
 
 def dashboard_history(spark: SparkSession, data_dir: str) -> DataFrame:

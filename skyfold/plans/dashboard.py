@@ -55,63 +55,70 @@ def metric_query(
     row_limit: int | None = None,
     label: str | None = None,
 ) -> DataFrame:
-    """One chart: ``label, group_values, value`` rows.
-
-    Rows passing all filters are grouped by ``group_by`` (no columns: exactly one group,
-    even over zero rows) and ``value`` is the aggregate as DOUBLE. With ``row_limit`` only
-    the groups with the largest values are kept (NULL first, ties by group values).
-    """
-    agg = aggregate.upper()
-    if agg not in _AGGREGATES:
-        raise ValueError(f"unsupported aggregate {aggregate!r}")
-    for column, op, value in filters:
-        df = df.where(filter_condition(df, column, op, value))
-    grouped = df.groupBy(*group_by).agg(_AGGREGATES[agg](F.col(metric_column)).cast("double").alias("value"))
-    values = F.array(*[F.col(c).cast("string") for c in group_by]) if group_by else F.array().cast("array<string>")
-    out = grouped.select(
-        F.lit(label if label is not None else f"{agg}({metric_column})").alias("label"),
-        values.alias("group_values"),
-        "value",
-    )
-    if row_limit is not None:
-        out = out.orderBy(F.col("value").desc_nulls_first(), F.col("group_values").asc()).limit(int(row_limit))
-    return out
+    """One chart: ``label, group_values, value`` rows, as :func:`dashboard_metrics` gives them."""
+    chart = {
+        "chart_id": 0, "dataset": "", "aggregate": aggregate, "metric_column": metric_column, "group_by": group_by,
+        "filters": [dict(zip(("column", "op", "value"), f, strict=True)) for f in filters], "row_limit": row_limit, "label": label}
+    return dashboard_metrics([chart], {"": df}).drop("chart_id")
+
+
+def _point(df: DataFrame, chart: Mapping) -> Column:
+    """What a mart row adds to a chart, or NULL if one of the chart's filters leaves it out."""
+    metric = F.col(chart["metric_column"])
+    value = F.when(metric.isNotNull(), 1.0) if chart["aggregate"].upper() == "COUNT" else metric.cast("double")
+    groups = [F.col(c).cast("string") for c in chart["group_by"] or []]
+    groups = F.array(*groups) if groups else F.array().cast("array<string>")
+    point = F.struct(F.lit(chart["chart_id"]).cast("bigint").alias("chart_id"), groups.alias("group_values"), value.alias("value"))
+    passes = F.lit(True)
+    for f in chart["filters"] or []:
+        passes = passes & filter_condition(df, f["column"], f["op"], f["value"])
+    return F.when(passes, point)
 
 
 def dashboard_metrics(charts: Sequence[Mapping], datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate every chart definition against its mart; one plan for the whole dashboard.
+    """Every chart's ``chart_id, label, group_values, value`` rows over its mart.
+
+    Rows passing all filters are grouped by ``group_by`` (no columns: exactly one group, even over
+    zero rows) and ``value`` is the aggregate as DOUBLE. With ``row_limit`` only the groups with the
+    largest values are kept (NULL first, ties by group values).
 
-    ``charts`` is the dashboard's configuration (tens of rows, read on the driver to build
-    the plan); each chart becomes a distributed aggregate and all are unioned. Pass marts
-    that are stored, as each chart reads its own.
+    ``charts`` is the dashboard's configuration (tens of rows, read on the driver to build the plan).
+    Each mart is read once: a row is dealt to all charts that count it, and one aggregation, partial
+    before its shuffle, serves the whole dashboard.
     """
-    parts = []
-    for chart in charts:
-        q = metric_query(
-            datasets[chart["dataset"]],
-            chart["aggregate"],
-            chart["metric_column"],
-            list(chart["group_by"] or []),
-            [(f["column"], f["op"], f["value"]) for f in (chart["filters"] or [])],
-            chart["row_limit"],
-            chart["label"],
-        )
-        parts.append(q.select(F.lit(chart["chart_id"]).cast("bigint").alias("chart_id"), "*"))
-    if not parts:
+    if not charts:
         raise ValueError("no charts to evaluate")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def chart_columns(charts: Sequence[Mapping]) -> dict[str, list[str]]:
-    """For each mart that a chart uses, the columns that its charts need."""
-    used: dict[str, dict[str, None]] = {}
     for chart in charts:
-        names = [chart["metric_column"], *(chart["group_by"] or []), *(f["column"] for f in chart["filters"] or [])]
-        used.setdefault(chart["dataset"], {}).update(dict.fromkeys(names))
-    return {dataset: list(names) for dataset, names in used.items()}
+        if chart["aggregate"].upper() not in _AGGREGATES:
+            raise ValueError(f"unsupported aggregate {chart['aggregate']!r}")
+    spark = next(iter(datasets.values())).sparkSession
+    # An ungrouped chart has its group over zero rows too; a NULL value changes no aggregate.
+    single = [(chart["chart_id"], [], None) for chart in charts if not chart["group_by"]]
+    points = spark.createDataFrame(single, "chart_id bigint, group_values array<string>, value double")
+    for name in dict.fromkeys(chart["dataset"] for chart in charts):
+        df = datasets[name]
+        dealt = F.array_compact(F.array(*[_point(df, chart) for chart in charts if chart["dataset"] == name]))
+        points = points.unionByName(df.select(F.inline(dealt)))
+    results = points.groupBy("chart_id", "group_values").agg(*[f("value").cast("double").alias(a) for a, f in _AGGREGATES.items()])
+
+    def of_chart(choose) -> Column:
+        return F.coalesce(*[F.when(F.col("chart_id") == chart["chart_id"], choose(chart)) for chart in charts])
+
+    out = results.select(
+        "chart_id",
+        of_chart(lambda c: F.lit(c["label"] if c["label"] is not None else f"{c['aggregate'].upper()}({c['metric_column']})")).alias("label"),
+        "group_values",
+        of_chart(lambda c: F.col(c["aggregate"].upper())).alias("value"))
+    limits = [int(chart["row_limit"]) for chart in charts if chart["row_limit"] is not None]
+    if not limits:
+        return out
+    # Groups of charts without a limit are ranked alone, so that none of those charts meets in one task.
+    # The greatest limit lets Spark drop most groups of the others before the shuffle.
+    limit = of_chart(lambda c: F.lit(c["row_limit"]).cast("int"))
+    order = Window.partitionBy("chart_id", F.when(limit.isNull(), F.col("group_values"))).orderBy(
+        F.col("value").desc_nulls_first(), F.col("group_values").asc())
+    ranked = out.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max(1, *limits))
+    return ranked.where(limit.isNull() | (F.col("rank") <= limit)).drop("rank")
 
 
 def mart_datasets(staged: DataFrame) -> dict[str, DataFrame]:

@@ -64,9 +64,3 @@ def test_components_of_a_path_and_of_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000, 1001 + i) for i in range(50)] + [(7, 7), (500, 400)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {1000 + i: 1000 for i in range(51)} | {400: 400, 500: 400}
-
-
-def test_charts_name_the_columns_they_need():
-    chart = {"dataset": "air_quality", "metric_column": "latest_co", "group_by": None, "filters": [{"column": "city", "op": "=", "value": "Ash"}]}
-    other = chart | {"metric_column": "latest_no2", "group_by": ["city"], "filters": None}
-    assert D.chart_columns([chart, other]) == {"air_quality": ["latest_co", "city", "latest_no2"]}
